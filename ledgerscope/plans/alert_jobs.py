@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import alerts, explanations
+from ledgerscope.operators import alerts, explanations, history
 from ledgerscope.operators.tokens import token_daily_series
 from ledgerscope.plans.context import JobContext, job_context
 from ledgerscope.plans.token_jobs import features
@@ -43,6 +43,18 @@ def run_generate_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.generate_text(explanations.explanation_prompts(cands))
 
 
+def run_token_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append explanations for today's candidates to the history; return the new rows.
+
+    The history lives in the workspace; it is created from the data folder's history
+    table on first use.
+    """
+    ctx = job_context(spark, data_dir)
+    return history.append_explanations(features(ctx), ctx.path("token_explanations"),
+                                       ctx.path("staging", "token_explanations"), ctx.now,
+                                       seed=ctx.inputs.explanations)
+
+
 def run_token_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_alert_rows(job_context(spark, data_dir))
 

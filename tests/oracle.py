@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -28,7 +29,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, sql: str, settings: RunSettings | None = None) -> pd.DataFrame:
     s = settings or RunSettings.of(DEFAULT_AS_OF)
-    return duck(data_dir).execute(render(sql, s.as_of, s.now)).df()
+    return duck(data_dir).execute(render(sql, s.as_of, s.now)).to_arrow_table().to_pandas()
 
 
 def _norm_value(v):
@@ -52,6 +53,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple, np.ndarray)):
