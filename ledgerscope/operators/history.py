@@ -38,16 +38,25 @@ def ensure_history(spark: SparkSession, path: str, seed: DataFrame | None = None
 def append_explanations(features: DataFrame, history_path: str, staging_root: str,
                         now: dt.datetime, generator: ColumnModel | BatchModel | None = None,
                         cap: int = 100, seed: DataFrame | None = None) -> DataFrame:
-    """Explain up to ``cap`` candidates, append them to the history, return the new rows."""
+    """Explain up to ``cap`` candidates, append them to the history, return the new rows.
+
+    Candidates are chosen from the history as it stood before ``now``, so every attempt
+    at the same ``now`` picks the same tokens; tokens already appended at ``now`` by an
+    earlier attempt are skipped. A run at one ``now`` therefore appends at most ``cap``
+    rows however often it is retried.
+    """
     spark = features.sparkSession
     history = ensure_history(spark, history_path, seed)
-    cands = explanation_candidates(features, history, now, cap=cap).select("token_address")
+    at_now = F.col("generated_at") == F.lit(now).cast("timestamp")
+    before = history.where(F.col("generated_at") < F.lit(now).cast("timestamp"))
+    done = history.where(at_now).select(F.lower("token_address").alias("token_address")).distinct()
+    full = explanation_candidates(features, before, now, cap=cap)
+    cands = full.select("token_address").join(done, "token_address", "left_anti")
     stamp = now.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     stage = f"{staging_root}/replies/generated_at={stamp}"
     staged = read_if_exists(spark, stage, TOKEN_EXPLANATIONS)
     todo = cands if staged is None else cands.join(staged.select("token_address"), "token_address",
                                                    "left_anti")
-    full = explanation_candidates(features, history, now, cap=cap)
     fresh_prompts = explanation_prompts(full.join(todo, "token_address", "left_semi"))
     replies = (generate_text(fresh_prompts, generator)
                .select("token_address", "explanation", F.lit(now).cast("timestamp").alias("generated_at")))
