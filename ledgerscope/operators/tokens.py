@@ -174,3 +174,31 @@ def token_daily_series_filled(transfers: DataFrame, as_of: dt.date | str,
     return (spans.join(series, ["token_address", "d"], "left")
             .select("token_address", "d", F.coalesce(F.col("txs"), F.lit(0)).cast("long")
                     .alias("txs")))
+
+
+BURST_MIN_NEW = 100
+
+
+def token_recipient_bursts(transfers: DataFrame, as_of: dt.date | str, days: int = FEATURE_DAYS,
+                           burst_min: int = BURST_MIN_NEW) -> DataFrame:
+    """Per token and day of the window: recipients and first-time recipients of the token.
+
+    A recipient is new on the UTC day of its first transfer of that token, over all rows
+    up to the end of ``as_of``. ``is_burst`` marks days with at least ``burst_min`` new
+    recipients, as an airdrop or a wash of fresh wallets produces. First-seen days come
+    from one aggregation per (token, recipient), which spreads a hot token over tasks.
+    """
+    from ledgerscope.functions.timewin import window_bounds
+    start, end = window_bounds(as_of, days)
+    upto = transfers.where((F.col("block_timestamp") < F.lit(end)) & F.col("to_address").isNotNull())
+    first = (upto.groupBy(norm_address("token_address").alias("token_address"),
+                          norm_address("to_address").alias("to_address"))
+             .agg(F.min("block_timestamp").alias("first_ts"))
+             .where(F.col("first_ts") >= F.lit(start))
+             .groupBy("token_address", utc_day("first_ts").alias("d"))
+             .agg(F.count(F.lit(1)).alias("new_recipients")))
+    daily = token_daily_activity(token_recipient_counts(transfers, as_of, days))
+    return (daily.join(first, ["token_address", "d"], "left")
+            .select("token_address", "d", F.col("holders").alias("recipients"),
+                    F.coalesce(F.col("new_recipients"), F.lit(0)).alias("new_recipients"))
+            .withColumn("is_burst", F.col("new_recipients") >= F.lit(burst_min)))

@@ -52,3 +52,17 @@ TOKEN_DAILY_SERIES_FILLED_SQL = f"""WITH {_SERIES_CTE}, spans AS (
   FROM series GROUP BY 1)
 SELECT s.token_address, s.d, CAST(coalesce(x.txs, 0) AS BIGINT) AS txs
 FROM spans s LEFT JOIN series x USING (token_address, d)"""
+
+TOKEN_RECIPIENT_BURSTS_SQL = f"""WITH {TOKEN_DAILY_CTE}, firsts AS (
+  SELECT lower(token_address) AS token_address, lower(to_address) AS to_address,
+         min(block_timestamp) AS first_ts
+  FROM token_transfers
+  WHERE to_address IS NOT NULL AND {utc_date('block_timestamp')} <= DATE '${{as_of}}'
+  GROUP BY 1, 2
+), fresh AS (
+  SELECT token_address, {utc_date('first_ts')} AS d, count(*) AS new_recipients FROM firsts
+  WHERE {utc_date('first_ts')} >= DATE '${{as_of}}' - 7 GROUP BY 1, 2)
+SELECT daily.token_address, daily.d, CAST(daily.holders AS BIGINT) AS recipients,
+       CAST(coalesce(fresh.new_recipients, 0) AS BIGINT) AS new_recipients,
+       coalesce(fresh.new_recipients, 0) >= 100 AS is_burst
+FROM daily LEFT JOIN fresh USING (token_address, d)"""

@@ -88,3 +88,8 @@ def run_token_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_token_daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = job_context(spark, data_dir)
     return tokens.token_daily_series_filled(ctx.inputs.transfers, ctx.as_of)
+
+
+def run_token_recipient_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = job_context(spark, data_dir)
+    return tokens.token_recipient_bursts(ctx.inputs.transfers, ctx.as_of)

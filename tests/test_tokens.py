@@ -15,6 +15,7 @@ CASES = [
     (tj.run_token_features, tokens_sql.TOKEN_FEATURES_SQL),
     (tj.run_token_daily_series, tokens_sql.TOKEN_DAILY_SERIES_SQL),
     (tj.run_token_daily_series_filled, tokens_sql.TOKEN_DAILY_SERIES_FILLED_SQL),
+    (tj.run_token_recipient_bursts, tokens_sql.TOKEN_RECIPIENT_BURSTS_SQL),
     (tj.run_pool_daily_liquidity, pools_sql.POOL_DAILY_LIQUIDITY_SQL),
     (tj.run_token_liquidity, pools_sql.TOKEN_LIQUIDITY_SQL),
     (tj.run_token_liquidity_both_sides, pools_sql.TOKEN_LIQUIDITY_BOTH_SIDES_SQL),
