@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 
 EMBED_DIM = 768
 TOP_K = 5
-TILE_ROWS = 2048
+TILE_ROWS = 8192
+# Rows of a query tile multiplied at once: bounds the distance block to
+# CHUNK_ROWS x TILE_ROWS doubles (64 MiB) whatever the tile size.
+CHUNK_ROWS = 1024
 # Distances are rounded to this many decimals before ranking, so that equal vectors
 # tie exactly and ties fall to the smaller neighbour address.
 DIST_DECIMALS = 12
@@ -53,62 +56,90 @@ def _unit_rows(vectors: pd.Series) -> np.ndarray:
     return m / norms
 
 
-def _tile_topk(top_k: int, exclude_self: bool):
+def _chunk_topk(q, qnames, b, names, name_rank, top_k, exclude_self):
+    dist = np.round(1.0 - q @ b.T, DIST_DECIMALS)
+    if exclude_self:
+        dist[qnames[:, None] == names[None, :]] = np.inf
+    k = min(top_k, dist.shape[1])
+    kth = np.partition(dist, k - 1, axis=1)[:, k - 1]
+    out_q, out_n, out_d = [], [], []
+    for i in range(dist.shape[0]):
+        if np.isfinite(kth[i]):
+            cand = np.nonzero(dist[i] <= kth[i])[0]
+        else:
+            cand = np.nonzero(np.isfinite(dist[i]))[0]
+        if cand.size == 0:
+            continue
+        order = cand[np.lexsort((name_rank[cand], dist[i, cand]))][:k]
+        out_q.extend([qnames[i]] * len(order))
+        out_n.extend(names[order])
+        out_d.extend(dist[i, order])
+    return out_q, out_n, out_d
+
+
+def _tile_topk(top_k: int, exclude_self: bool, chunk_rows: int = CHUNK_ROWS):
     def topk(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or bdf.empty:
             return pd.DataFrame({"address": [], "neighbor_address": [], "distance": []})
-        q = _unit_rows(qdf["embed"])
         b = _unit_rows(bdf["nembed"])
-        dist = np.round(1.0 - q @ b.T, DIST_DECIMALS)
         names = bdf["neighbor_address"].to_numpy(dtype=object)
-        qnames = qdf["address"].to_numpy(dtype=object)
-        if exclude_self:
-            dist[qnames[:, None] == names[None, :]] = np.inf
         name_rank = np.empty(len(names), dtype=np.int64)
         name_rank[np.argsort(names, kind="stable")] = np.arange(len(names))
-        k = min(top_k, dist.shape[1])
-        kth = np.partition(dist, k - 1, axis=1)[:, k - 1]
+        qnames_all = qdf["address"].to_numpy(dtype=object)
         out_q, out_n, out_d = [], [], []
-        for i in range(dist.shape[0]):
-            if not np.isfinite(kth[i]):
-                cand = np.nonzero(np.isfinite(dist[i]))[0]
-            else:
-                cand = np.nonzero(dist[i] <= kth[i])[0]
-            if cand.size == 0:
-                continue
-            order = cand[np.lexsort((name_rank[cand], dist[i, cand]))][:k]
-            out_q.extend([qnames[i]] * len(order))
-            out_n.extend(names[order])
-            out_d.extend(dist[i, order])
+        for start in range(0, len(qdf), chunk_rows):
+            q = _unit_rows(qdf["embed"].iloc[start:start + chunk_rows])
+            cq, cn, cd = _chunk_topk(q, qnames_all[start:start + chunk_rows], b, names, name_rank,
+                                     top_k, exclude_self)
+            out_q += cq
+            out_n += cn
+            out_d += cd
         return pd.DataFrame({"address": out_q, "neighbor_address": out_n,
                              "distance": np.asarray(out_d, dtype=np.float64)})
     return topk
 
 
+def _cell_counts(df: DataFrame) -> dict[int, int]:
+    """Rows per cell, collected: one small row per cell of the index."""
+    return {int(r["cell"]): int(r["n"]) for r in
+            df.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def tiled_search(queries: DataFrame, base: DataFrame, top_k: int = TOP_K,
-                 exclude_self: bool = False, tile_rows: int = TILE_ROWS) -> DataFrame:
+                 exclude_self: bool = False, tile_rows: int = TILE_ROWS,
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Top-k base rows per query within shared cells.
 
     ``queries``: address, embed, cell (a query probing several cells has one row per cell).
     ``base``: address, embed, cell. Returns address, neighbor_address, distance, rank.
+    Each cell is cut into ``ceil(rows / tile_rows)`` base and query blocks; base rows are
+    copied once per query block of their cell and queries once per base block.
     """
-    per_cell = (base.groupBy("cell").agg(F.count(F.lit(1)).alias("nb_rows"))
-                .join(queries.groupBy("cell").agg(F.count(F.lit(1)).alias("nq_rows")), "cell")
-                .select("cell", F.ceil(F.col("nb_rows") / tile_rows).cast("int").alias("nb"),
-                        F.ceil(F.col("nq_rows") / tile_rows).cast("int").alias("nq")))
-    # One row per cell: bounded by the cell count, a parameter of the index.
-    plan = F.broadcast(per_cell)
-    b = (base.join(plan, "cell")
-         .select("cell", F.pmod(F.xxhash64("address"), F.col("nb")).cast("int").alias("sub"),
+    spark = base.sparkSession
+    nb_of = {c: -(-n // tile_rows) for c, n in _cell_counts(base).items()}
+    nq_of = {c: -(-n // tile_rows) for c, n in _cell_counts(queries).items()}
+    cells = sorted(set(nb_of) & set(nq_of))
+    if not cells:
+        return spark.createDataFrame([], SEARCH_SCHEMA + ", rank long")
+    if len(cells) == 1:
+        c = cells[0]
+        b = base.where(F.col("cell") == c).withColumns({"nb": F.lit(nb_of[c]), "nq": F.lit(nq_of[c])})
+        q = queries.where(F.col("cell") == c).withColumns({"nb": F.lit(nb_of[c]), "nq": F.lit(nq_of[c])})
+    else:
+        # One row per cell: bounded by the cell count of the index.
+        plan = F.broadcast(spark.createDataFrame([(c, nb_of[c], nq_of[c]) for c in cells],
+                                                 "cell long, nb int, nq int"))
+        b = base.join(plan, "cell")
+        q = queries.join(plan, "cell")
+    b = b.select("cell", F.pmod(F.xxhash64("address"), F.col("nb")).cast("int").alias("sub"),
                  F.explode(F.sequence(F.lit(0), F.col("nq") - 1)).alias("qblk"),
-                 F.col("address").alias("neighbor_address"), F.col("embed").alias("nembed")))
-    q = (queries.join(plan, "cell")
-         .select("cell", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("sub"),
+                 F.col("address").alias("neighbor_address"), F.col("embed").alias("nembed"))
+    q = q.select("cell", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("sub"),
                  F.pmod(F.xxhash64("address"), F.col("nq")).cast("int").alias("qblk"),
-                 "address", "embed"))
+                 "address", "embed")
     keys = ["cell", "sub", "qblk"]
     hits = (q.groupBy(*keys).cogroup(b.groupBy(*keys))
-            .applyInPandas(_tile_topk(top_k, exclude_self), SEARCH_SCHEMA))
+            .applyInPandas(_tile_topk(top_k, exclude_self, chunk_rows), SEARCH_SCHEMA))
     w = Window.partitionBy("address").orderBy(F.col("distance").asc(),
                                               F.col("neighbor_address").asc())
     return (hits.withColumn("rank", F.row_number().over(w).cast("long"))
@@ -116,13 +147,14 @@ def tiled_search(queries: DataFrame, base: DataFrame, top_k: int = TOP_K,
 
 
 def vector_search(base: DataFrame, queries: DataFrame | None = None, top_k: int = TOP_K,
-                  exclude_self: bool = False, tile_rows: int = TILE_ROWS) -> DataFrame:
+                  exclude_self: bool = False, tile_rows: int = TILE_ROWS,
+                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Exact search: the ``top_k`` nearest base rows per query (itself included unless
     ``exclude_self``). Both inputs hold address and embed (see ``base_vectors``)."""
     queries = base if queries is None else queries
-    one = F.lit(0).alias("cell")
+    one = F.lit(0).cast("long").alias("cell")
     return tiled_search(queries.select("address", "embed", one), base.select("address", "embed", one),
-                        top_k, exclude_self, tile_rows)
+                        top_k, exclude_self, tile_rows, chunk_rows)
 
 
 @dataclass

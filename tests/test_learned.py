@@ -94,7 +94,8 @@ def test_small_tiles_match_one_tile(spark, sf001):
     base = vectorsearch.base_vectors(job_context(spark, sf001).inputs.embeddings)
     one = {tuple(r) for r in vectorsearch.vector_search(base).collect()}
     many = {tuple(r) for r in vectorsearch.vector_search(base, tile_rows=3).collect()}
-    assert one == many
+    chunked = {tuple(r) for r in vectorsearch.vector_search(base, tile_rows=7, chunk_rows=2).collect()}
+    assert one == many == chunked
 
 
 def test_explanations_cap_and_rerun(spark, tmp_path):
