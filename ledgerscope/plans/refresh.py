@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators import alerts, contracts, forecast, history, pools, tokens, vectorsearch
+from ledgerscope.operators import (addresses, alerts, contracts, forecast, history, pools, tokens,
+                                   vectorsearch)
 from ledgerscope.plans import address_jobs, contract_jobs, forecast_jobs
 from ledgerscope.plans.context import JobContext, job_context
 from ledgerscope.sources.schemas import TOKEN_EXPLANATIONS
@@ -28,15 +29,14 @@ class RefreshStopped(RuntimeError):
     """Raised when a refresh is told to stop after a step."""
 
 
-def _paths(ctx: JobContext, root: str):
-    return lambda *parts: "/".join([ctx.workspace, root, *parts])
-
-
 def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None = None,
                 generator=None) -> dict[str, str]:
     """Run every step into ``<workspace>/<root>``; returns the table paths written."""
     spark = ctx.spark
-    path = _paths(ctx, root)
+    # Every table of this refresh lives below <workspace>/<root>; sub-jobs see that folder
+    # as their workspace.
+    sub = JobContext(spark, ctx.inputs, ctx.settings, "/".join([ctx.workspace, root]))
+    path = sub.path
     done: dict[str, str] = {}
 
     def step(name: str, build: Callable[[], object]) -> None:
@@ -51,7 +51,6 @@ def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None =
         date_of="block_timestamp", cluster_by="pool_address"))
 
     def address_features():
-        from ledgerscope.operators import addresses
         overwrite_snapshot(addresses.address_features(inp.transactions, inp.traces, ctx.as_of),
                            path("address_features"), date_of="updated_at", cluster_by="address")
     step("address_features", address_features)
@@ -66,11 +65,9 @@ def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None =
 
     def anomalies():
         feats = spark.read.parquet(path("address_features")).drop("updated_at_date")
-        sub = JobContext(spark, inp, ctx.settings, "/".join([ctx.workspace, root]))
         address_jobs.anomalies(sub, feats)
     step("address_anomalies", anomalies)
 
-    sub = JobContext(spark, inp, ctx.settings, "/".join([ctx.workspace, root]))
     step("token_forecast", lambda: forecast_jobs.forecasts(sub, ctx.as_of))
 
     def residuals():
@@ -98,12 +95,19 @@ def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None =
     def publish():
         feats = spark.read.parquet(path("token_features")).drop("updated_at_date")
         hist = spark.read.schema(TOKEN_EXPLANATIONS).parquet(path("token_explanations"))
-        overwrite_snapshot(alerts.token_alerts(feats, hist), path("token_alerts"))
         afeats = spark.read.parquet(path("address_features")).drop("updated_at_date")
-        overwrite_snapshot(alerts.address_alerts(afeats, spark.read.parquet(path("address_anomalies"))),
-                           path("address_alerts"))
-        overwrite_snapshot(vectorsearch.similar_contracts(vectorsearch.base_vectors(inp.embeddings)),
-                           path("similar_contracts"))
+        published = {
+            "token_alerts": overwrite_snapshot(alerts.token_alerts(feats, hist), path("token_alerts")),
+            "address_alerts": overwrite_snapshot(
+                alerts.address_alerts(afeats, spark.read.parquet(path("address_anomalies"))),
+                path("address_alerts")),
+            "similar_contracts": overwrite_snapshot(
+                vectorsearch.similar_contracts(vectorsearch.base_vectors(inp.embeddings)),
+                path("similar_contracts")),
+        }
+        # The three deliverables are also queryable by name in this session.
+        for name, table in published.items():
+            table.createOrReplaceTempView(name)
     step("publish", publish)
     return done
 

@@ -18,10 +18,16 @@ WAREHOUSE_CONF = "ledgerscope.warehouse"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    When the session names none, a local run gets a new temporary folder; a cluster run
+    stops with an error, since a machine-local folder is not visible to the executors.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="ledgerscope-ckpt-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():
