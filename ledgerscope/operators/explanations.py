@@ -132,6 +132,7 @@ def generate_text(prompts: DataFrame, generator: ColumnModel | BatchModel | None
     if isinstance(gen, ColumnModel):
         replied = prompts.withColumn("_reply", gen(F.col("prompt")))
     else:
-        replied = run_batch_model(prompts, gen, "prompt", "_reply", T.StringType())
+        replied = run_batch_model(prompts, gen.with_options(max_output_tokens=max_output_tokens),
+                                  "prompt", "_reply", T.StringType())
     return replied.select("token_address", "prompt",
                           F.get_json_object(F.col("_reply"), REPLY_TEXT_PATH).alias("explanation"))

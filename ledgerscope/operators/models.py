@@ -9,7 +9,7 @@ the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,16 +28,21 @@ class ColumnModel:
 
 @dataclass(frozen=True)
 class BatchModel:
-    """A model called on batches: ``fn(pd.Series of inputs) -> sequence of outputs``.
+    """A model called on batches: ``fn(pd.Series of inputs, **options) -> outputs``.
 
     ``load`` (optional) builds a client or weights once per task and is passed to ``fn``
-    as its second argument. A failing call yields NULL outputs for its batch instead of
-    failing the job.
+    as its second argument. ``options`` are keyword arguments for every call (the caller's
+    own, plus those the operator adds, such as ``max_output_tokens``). A failing call
+    yields NULL outputs for its batch instead of failing the job.
     """
 
     fn: Callable[..., object]
     load: Callable[[], object] | None = None
     batch_size: int = 64
+    options: dict = field(default_factory=dict)
+
+    def with_options(self, **options) -> "BatchModel":
+        return replace(self, options={**self.options, **options})
 
 
 def run_batch_model(df: DataFrame, model: BatchModel, input_col: str, output_col: str,
@@ -51,8 +56,8 @@ def run_batch_model(df: DataFrame, model: BatchModel, input_col: str, output_col
             for start in range(0, len(pdf), model.batch_size):
                 part = pdf.iloc[start:start + model.batch_size].copy()
                 try:
-                    out = (model.fn(part[input_col], state) if model.load is not None
-                           else model.fn(part[input_col]))
+                    out = (model.fn(part[input_col], state, **model.options)
+                           if model.load is not None else model.fn(part[input_col], **model.options))
                     values = list(out)
                     if len(values) != len(part):
                         values = [None] * len(part)

@@ -81,31 +81,37 @@ def _protocol_rows(protocols: DataFrame, version: str | None = None) -> list:
 
 
 def created_pools(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
-                  version: str, days: int = CREATION_DAYS) -> DataFrame:
-    """Distinct (token0, token1, pool_address) from creation logs of ``version`` factories.
+                  version: str | None = None, days: int = CREATION_DAYS) -> DataFrame:
+    """Distinct (version, token0, token1, pool_address) from factory creation logs.
 
     A creation log is emitted by a valid factory (any case) with that row's created_topic
     as first topic. Tokens come from topics 1 and 2, the pool from data word pool_word;
-    a log where any of the three fails to decode yields nothing.
+    a log where any of the three fails to decode yields nothing. All versions are decoded
+    in one pass over the logs; ``version`` keeps only that version's factories.
     """
-    rows = _protocol_rows(protocols, version)
+    rows = [r for r in _protocol_rows(protocols) if version is None or r["version"] == version]
     if not rows:
-        empty = "token0 string, token1 string, pool_address string"
+        empty = "version string, token0 string, token1 string, pool_address string"
         return logs.sparkSession.createDataFrame([], empty)
     emitter = norm_address("address")
     sig = topic0("topics")
-    # Each (factory, created_topic) pair maps to its pool word; the pairs are constants.
+    # Each (factory, created_topic) pair maps to its version and pool word; the pairs are
+    # constants, so matching is a filter and a projection in the scan stage, not a join.
     match = None
-    word = None
     for r in rows:
         cond = (emitter == F.lit(r["factory"])) & (sig == F.lit(r["created_topic"]))
         match = cond if match is None else (match | cond)
-        word = (F.when(cond, F.lit(r["pool_word"])) if word is None
-                else word.when(cond, F.lit(r["pool_word"])))
     t = trailing(logs, as_of, days).where(match)
-    decoded = t.select(topic_address("topics", 1).alias("token0"),
-                       topic_address("topics", 2).alias("token1"),
-                       data_word_address("data", word).alias("pool_address"))
+    # A factory listed under two versions yields its logs for each of them.
+    decoded = t.select(F.explode(F.array_distinct(F.array(*[
+        F.when((emitter == F.lit(r["factory"])) & (sig == F.lit(r["created_topic"])),
+               F.struct(F.lit(r["version"]).alias("v"), F.lit(r["pool_word"]).alias("w")))
+        for r in rows]))).alias("m"), "topics", "data")
+    decoded = decoded.where(F.col("m").isNotNull()).select(
+        F.col("m.v").alias("version"),
+        topic_address("topics", 1).alias("token0"),
+        topic_address("topics", 2).alias("token1"),
+        data_word_address("data", F.col("m.w")).alias("pool_address"))
     return (decoded.where(F.col("token0").isNotNull() & F.col("token1").isNotNull()
                           & F.col("pool_address").isNotNull())
             .distinct())
@@ -114,21 +120,20 @@ def created_pools(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
 def v2_pairs(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
              days: int = CREATION_DAYS) -> DataFrame:
     """Pairs created by the listed v2 factories in the trailing window."""
-    return created_pools(logs, protocols, as_of, "v2", days)
+    return created_pools(logs, protocols, as_of, "v2", days).select("token0", "token1", "pool_address")
 
 
 def v3_pools(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
              days: int = CREATION_DAYS) -> DataFrame:
     """Pools created by the listed v3 factories in the trailing window."""
-    return created_pools(logs, protocols, as_of, "v3", days)
+    return created_pools(logs, protocols, as_of, "v3", days).select("token0", "token1", "pool_address")
 
 
 def pool_registry(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
                   days: int = CREATION_DAYS) -> DataFrame:
-    """Known pools: v2 pairs then v3 pools as a bag union (pool_address, token0, token1)."""
-    cols = ["pool_address", "token0", "token1"]
-    return (v2_pairs(logs, protocols, as_of, days).select(*cols)
-            .unionByName(v3_pools(logs, protocols, as_of, days).select(*cols)))
+    """Known pools (pool_address, token0, token1): each version's distinct triples, kept
+    as a bag, so a triple created under two versions keeps both rows."""
+    return created_pools(logs, protocols, as_of, None, days).select("pool_address", "token0", "token1")
 
 
 def pool_events(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,

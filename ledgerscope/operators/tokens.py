@@ -70,9 +70,13 @@ def token_volume_stats(daily: DataFrame) -> DataFrame:
 
 
 def _daily_with_top(counts: DataFrame, top_n: int) -> DataFrame:
-    """Token-days with txs, holders and top_sum (joined on the small token-day key)."""
+    """Token-days with txs, holders and top_sum (joined on the small token-day key).
+
+    Every token-day has a busiest recipient, so the inner join keeps every day; both
+    sides then carry the same filters and Spark reuses one shuffle of the counts.
+    """
     return token_daily_activity(counts).join(token_top_recipients(counts, top_n),
-                                             ["token_address", "d"], "left")
+                                             ["token_address", "d"], "inner")
 
 
 def token_concentration(counts: DataFrame, top_n: int = 100) -> DataFrame:

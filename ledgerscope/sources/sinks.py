@@ -95,3 +95,11 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
 def lit_ts(value) -> Column:
     """A timestamp literal from a timezone-aware datetime."""
     return F.lit(value).cast("timestamp")
+
+
+def fetch_small(df: DataFrame, max_rows: int):
+    """A small result as a pandas frame; refuses results above ``max_rows`` rows."""
+    got = df.limit(max_rows + 1).toPandas()
+    if len(got) > max_rows:
+        raise ValueError(f"result exceeds {max_rows} rows; write it with Spark instead")
+    return got

@@ -29,7 +29,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, sql: str, settings: RunSettings | None = None) -> pd.DataFrame:
     s = settings or RunSettings.of(DEFAULT_AS_OF)
-    return duck(data_dir).execute(render(sql, s.as_of, s.now)).to_arrow_table().to_pandas()
+    return duck(data_dir).sql(render(sql, s.as_of, s.now)).to_arrow_table().to_pandas()
 
 
 def _norm_value(v):

@@ -285,7 +285,8 @@ def test_generate_text_reply_without_candidates(spark):
     prompts = spark.createDataFrame([(A, "p1"), (B, "p2"), (C, "p3")], "token_address string, prompt string")
     replies = {"p1": '{"candidates":[{"content":{"parts":[{"text":"ok"}]}}]}', "p2": '{"candidates":[]}'}
 
-    def model(batch):
+    def model(batch, max_output_tokens):
+        assert max_output_tokens == 128
         if "p3" in set(batch):
             raise RuntimeError("made-up failure for the test")
         return [replies[p] for p in batch]

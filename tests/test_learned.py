@@ -105,7 +105,7 @@ def test_explanations_cap_and_rerun(spark, tmp_path):
                                   "lp_added_7d double, lp_removed_7d double, updated_at timestamp")
     calls = spark.sparkContext.accumulator(0)
 
-    def model(prompts):
+    def model(prompts, max_output_tokens):
         calls.add(len(prompts))
         return ['{"candidates":[{"content":{"parts":[{"text":"made-up reply"}]}}]}'] * len(prompts)
 
