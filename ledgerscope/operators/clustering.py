@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.functions.ranking import distinct_at_least
 from ledgerscope.functions.sampling import in_hash_bucket
 
 MODEL_INPUTS = ["tx_count", "unique_peers", "mean_value_log1p", "pct_internal_calls",
@@ -45,7 +46,7 @@ def training_rows(inputs: DataFrame, mod: int = 10, bucket: int = 0,
     """The hash sample, or every row when the sample has fewer than ``min_distinct``
     distinct input vectors (too few to place the clusters)."""
     sample = hash_sample(inputs, "address", mod, bucket)
-    enough = sample.select(*MODEL_INPUTS).distinct().limit(min_distinct).count() >= min_distinct
+    enough = distinct_at_least(sample.select(*MODEL_INPUTS), min_distinct) >= min_distinct
     return sample if enough else inputs
 
 
@@ -82,7 +83,7 @@ def kmeans_fit(scaled_train: DataFrame, k: int = N_CLUSTERS, max_iter: int = MAX
     vector it is the only centroid. Returns ``(centroids, model)``; model is None when
     MLlib was not needed.
     """
-    distinct = scaled_train.select("scaled").distinct().limit(k).count()
+    distinct = distinct_at_least(scaled_train.select("scaled"), k)
     if distinct == 0:
         return [], None
     if distinct == 1:

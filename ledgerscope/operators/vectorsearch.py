@@ -25,6 +25,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.functions.ranking import distinct_at_least
+
 EMBED_DIM = 768
 TOP_K = 5
 TILE_ROWS = 8192
@@ -207,7 +209,7 @@ def vector_index(base: DataFrame, n_cells: int | None = None, seed: int = 42,
     if n == 0:
         raise ValueError("no base vectors to index")
     want = n_cells or max(1, int(round(math.sqrt(n))))
-    distinct = base.select("embed").distinct().limit(want).count()
+    distinct = distinct_at_least(base.select("embed"), want)
     k = max(1, min(want, distinct))
     if k == 1:
         first = np.asarray(base.select("embed").first()["embed"], dtype=np.float64)
