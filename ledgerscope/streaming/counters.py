@@ -4,7 +4,8 @@ Each counter is a streaming aggregation whose state lives in the checkpoint fold
 micro-batch writes the keys it changed, with their new totals, to
 ``changes/batch_id=N``; a replayed batch overwrites its own folder, so a restart from the
 checkpoint neither loses nor double-counts rows. The current table is the newest total
-per key across the change folders. No watermark is set: late rows count on their own
+per key across the change folders, folded into a compacted table after each run. No
+watermark is set: late rows count on their own
 date however late they come, at the price of state that grows with the number of keys.
 """
 
@@ -21,7 +22,13 @@ from ledgerscope.sources.sinks import read_if_exists
 
 def run_counter(agg: DataFrame, keys: list[str], values: list[str], state_dir: str) -> DataFrame:
     """Drive the streaming aggregation ``agg`` over all available input, then return the
-    newest totals per key."""
+    newest totals per key.
+
+    The totals are folded into a compacted table tagged with the last batch id it covers
+    (``compacted/upto=N``, listed in ``compacted_manifest``); a later call reads that table
+    plus only the change folders of newer batches, so reads do not grow with the number
+    of micro-batches.
+    """
     changes = f"{state_dir}/changes"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -32,12 +39,26 @@ def run_counter(agg: DataFrame, keys: list[str], values: list[str], state_dir: s
              .trigger(availableNow=True).start())
     query.awaitTermination()
     spark = agg.sparkSession
-    schema = agg.schema.add("batch_id", "long")
-    table = read_if_exists(spark, changes, schema)
+    table = read_if_exists(spark, changes, agg.schema.add("batch_id", "long"))
     if table is None:
         return spark.createDataFrame([], agg.schema)
+    manifest = read_if_exists(spark, f"{state_dir}/compacted_manifest", "upto long")
+    upto = manifest.agg(F.max("upto")).first()[0] if manifest is not None else None
+    if upto is not None:
+        base = (spark.read.parquet(f"{state_dir}/compacted/upto={upto}")
+                .withColumn("batch_id", F.lit(upto).cast("long")))
+        table = base.unionByName(table.where(F.col("batch_id") > upto))
+    last = table.agg(F.max("batch_id")).first()[0]
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return table.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    totals = table.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    if last is not None and last != upto:
+        totals.write.mode("overwrite").parquet(f"{state_dir}/compacted/upto={last}")
+        spark.createDataFrame([(int(last),)], "upto long").write.mode("append") \
+            .parquet(f"{state_dir}/compacted_manifest")
+        upto = last
+    if upto is None:
+        return totals
+    return spark.read.parquet(f"{state_dir}/compacted/upto={upto}").select(*keys, *values)
 
 
 def token_daily_counts(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
