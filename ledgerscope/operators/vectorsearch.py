@@ -148,6 +148,55 @@ def tiled_search(queries: DataFrame, base: DataFrame, top_k: int = TOP_K,
             .where(F.col("rank") <= top_k))
 
 
+# Query sets up to this size (4,096 x 768 doubles = 24 MiB) are broadcast to the base
+# partitions instead of tiling, so the base is scanned in place and never shuffled.
+BROADCAST_QUERIES = 4096
+
+
+def broadcast_search(base: DataFrame, queries: DataFrame, top_k: int = TOP_K,
+                     exclude_self: bool = False, chunk_rows: int = CHUNK_ROWS,
+                     max_queries: int = BROADCAST_QUERIES) -> DataFrame:
+    """Top-k per query for a small query set: queries go to every task with the base.
+
+    Each Arrow batch of base rows keeps its own top-k per query; a per-query top-k merges
+    them. Refuses more than ``max_queries`` queries.
+    """
+    rows = queries.select("address", "embed").limit(max_queries + 1).collect()
+    if len(rows) > max_queries:
+        raise ValueError(f"more than {max_queries} queries; use tiled_search")
+    spark = base.sparkSession
+    if not rows:
+        return spark.createDataFrame([], SEARCH_SCHEMA + ", rank long")
+    qnames = np.array([r["address"] for r in rows], dtype=object)
+    bc = spark.sparkContext.broadcast((qnames, _unit_rows([r["embed"] for r in rows])))
+
+    def scan(batches):
+        names_q, q = bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            b = _unit_rows(pdf["nembed"])
+            names = pdf["neighbor_address"].to_numpy(dtype=object)
+            name_rank = np.empty(len(names), dtype=np.int64)
+            name_rank[np.argsort(names, kind="stable")] = np.arange(len(names))
+            out_q, out_n, out_d = [], [], []
+            for start in range(0, len(names_q), chunk_rows):
+                cq, cn, cd = _chunk_topk(q[start:start + chunk_rows], names_q[start:start + chunk_rows],
+                                         b, names, name_rank, top_k, exclude_self)
+                out_q += cq
+                out_n += cn
+                out_d += cd
+            yield pd.DataFrame({"address": out_q, "neighbor_address": out_n,
+                                "distance": np.asarray(out_d, dtype=np.float64)})
+
+    hits = (base.select(F.col("address").alias("neighbor_address"), F.col("embed").alias("nembed"))
+            .mapInPandas(scan, SEARCH_SCHEMA))
+    w = Window.partitionBy("address").orderBy(F.col("distance").asc(),
+                                              F.col("neighbor_address").asc())
+    return (hits.withColumn("rank", F.row_number().over(w).cast("long"))
+            .where(F.col("rank") <= top_k))
+
+
 def vector_search(base: DataFrame, queries: DataFrame | None = None, top_k: int = TOP_K,
                   exclude_self: bool = False, tile_rows: int = TILE_ROWS,
                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -265,6 +314,12 @@ def similar_contracts(base: DataFrame, query_limit: int | None = 1000, top_k: in
                       tile_rows: int = TILE_ROWS) -> DataFrame:
     """The ``top_k`` most similar other contracts for the ``query_limit`` lowest addresses
     (every address when ``query_limit`` is None)."""
-    queries = base if query_limit is None else base.orderBy("address").limit(query_limit)
-    hits = vector_search(base, queries, top_k, exclude_self=True, tile_rows=tile_rows)
+    if query_limit is None:
+        hits = vector_search(base, None, top_k, exclude_self=True, tile_rows=tile_rows)
+    else:
+        queries = base.orderBy("address").limit(query_limit)
+        if query_limit <= BROADCAST_QUERIES:
+            hits = broadcast_search(base, queries, top_k, exclude_self=True)
+        else:
+            hits = vector_search(base, queries, top_k, exclude_self=True, tile_rows=tile_rows)
     return hits.select("address", "neighbor_address", "distance")

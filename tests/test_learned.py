@@ -95,7 +95,8 @@ def test_small_tiles_match_one_tile(spark, sf001):
     one = {tuple(r) for r in vectorsearch.vector_search(base).collect()}
     many = {tuple(r) for r in vectorsearch.vector_search(base, tile_rows=3).collect()}
     chunked = {tuple(r) for r in vectorsearch.vector_search(base, tile_rows=7, chunk_rows=2).collect()}
-    assert one == many == chunked
+    broadcast = {tuple(r) for r in vectorsearch.broadcast_search(base, base, chunk_rows=3).collect()}
+    assert one == many == chunked == broadcast
 
 
 def test_explanations_cap_and_rerun(spark, tmp_path):
