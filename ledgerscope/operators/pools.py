@@ -69,7 +69,7 @@ def decode_log_addresses(logs: DataFrame) -> DataFrame:
         data_word_address("data", 2).alias("addr_word2"))
 
 
-def _protocol_rows(protocols: DataFrame, version: str | None = None) -> list:
+def protocol_constants(protocols: DataFrame, version: str | None = None) -> list:
     """The valid protocols rows as constants, refusing an unbounded table."""
     rows = valid_protocols(protocols)
     if version is not None:
@@ -89,7 +89,7 @@ def created_pools(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
     a log where any of the three fails to decode yields nothing. All versions are decoded
     in one pass over the logs; ``version`` keeps only that version's factories.
     """
-    rows = [r for r in _protocol_rows(protocols) if version is None or r["version"] == version]
+    rows = [r for r in protocol_constants(protocols) if version is None or r["version"] == version]
     if not rows:
         empty = "version string, token0 string, token1 string, pool_address string"
         return logs.sparkSession.createDataFrame([], empty)
@@ -148,7 +148,7 @@ def pool_events(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
     """
     if registry is None:
         registry = pool_registry(logs, protocols, as_of, creation_days)
-    swap_topics = sorted({r["swap_topic"] for r in _protocol_rows(protocols)
+    swap_topics = sorted({r["swap_topic"] for r in protocol_constants(protocols)
                           if r["swap_topic"] is not None})
     swaps = (trailing(logs, as_of, days)
              .where(topic0("topics").isin(swap_topics) if swap_topics else F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.hexcodec import data_word_address, norm_address, topic0, topic_address
-from ledgerscope.operators.pools import _protocol_rows
+from ledgerscope.operators.pools import protocol_constants
 from ledgerscope.sources.tables import read_table
 from ledgerscope.streaming.sources import read_stream
 
@@ -22,7 +22,7 @@ OUTPUT = "pool_address string, block_timestamp timestamp, tx_hash string, token0
 
 def pool_swaps(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Run the tagger over all available logs and return every tagged swap so far."""
-    rows = _protocol_rows(read_table(spark, data_dir, "protocols"))
+    rows = protocol_constants(read_table(spark, data_dir, "protocols"))
     logs = read_stream(spark, data_dir, "logs")
     out_path = f"{state_dir}/output"
     swap_topics = sorted({r["swap_topic"] for r in rows if r["swap_topic"] is not None})

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.operators import clustering, explanations, forecast, history, vectorsearch
+from ledgerscope.operators import clustering, forecast, history, vectorsearch
 from ledgerscope.operators.models import BatchModel
 from ledgerscope.plans import refresh
 from ledgerscope.plans.context import job_context
