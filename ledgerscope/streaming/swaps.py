@@ -1,7 +1,8 @@
 """Swap logs tagged with their pool's tokens as logs arrive.
 
 The pool registry is built from creation logs in the same log stream (distinct triples,
-kept in state) and joined to swap logs by a stream-stream join. With no watermark, a swap
+kept in state) and joined to swap logs by a stream-stream join on (pool, salt bucket), so
+that the swaps of a busy pool are held in several state partitions. With no watermark, a swap
 that arrives before its pool's creation log is held in state and matched when the
 creation log comes, however late. Output goes to an append-only Parquet sink whose
 commit log makes each micro-batch land exactly once.
@@ -18,9 +19,13 @@ from ledgerscope.sources.tables import read_table
 from ledgerscope.streaming.sources import read_stream
 
 OUTPUT = "pool_address string, block_timestamp timestamp, tx_hash string, token0 string, token1 string"
+# Swaps of one pool are spread over this many join-state buckets (a busy pool can carry a
+# large share of all swaps); each registry row, a handful per pool, is copied per bucket.
+SALT_BUCKETS = 16
 
 
-def pool_swaps(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+def pool_swaps(spark: SparkSession, data_dir: str, state_dir: str,
+               salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Run the tagger over all available logs and return every tagged swap so far."""
     rows = protocol_constants(read_table(spark, data_dir, "protocols"))
     logs = read_stream(spark, data_dir, "logs")
@@ -40,12 +45,15 @@ def pool_swaps(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
                         topic_address("topics", 2).alias("token1"))
                 .where(F.col("pool_address").isNotNull() & F.col("token0").isNotNull()
                        & F.col("token1").isNotNull())
-                .dropDuplicates(["pool_address", "token0", "token1"]))
+                .dropDuplicates(["pool_address", "token0", "token1"])
+                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
     swaps = (logs.where(sig.isin(swap_topics))
              .select(emitter.alias("pool_address"), "block_timestamp",
-                     F.col("transaction_hash").alias("tx_hash")))
-    tagged = swaps.join(registry, "pool_address").select("pool_address", "block_timestamp",
-                                                         "tx_hash", "token0", "token1")
+                     F.col("transaction_hash").alias("tx_hash"),
+                     F.pmod(F.xxhash64("transaction_hash", "log_index"), F.lit(salt_buckets))
+                     .cast("int").alias("salt")))
+    tagged = swaps.join(registry, ["pool_address", "salt"]).select(
+        "pool_address", "block_timestamp", "tx_hash", "token0", "token1")
     query = (tagged.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{state_dir}/checkpoint").option("path", out_path)
              .trigger(availableNow=True).start())
