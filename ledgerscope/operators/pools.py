@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.hexcodec import (data_word_address, is_address, is_topic,
                                             norm_address, topic0, topic_address)
-from ledgerscope.functions.timewin import trailing, utc_day
+from ledgerscope.functions.timewin import trailing, utc_day, window_bounds
 
 CREATION_DAYS = 30
 EVENT_DAYS = 7
@@ -200,3 +200,29 @@ def token_liquidity_both_sides(pool_daily: DataFrame) -> DataFrame:
             .groupBy("token_address")
             .agg(F.sum("lp_added").alias("lp_added_7d"),
                  F.sum("lp_removed").alias("lp_removed_7d")))
+
+
+DRAIN_SHARE = 0.5
+
+
+def pool_liquidity_drains(lp_events: DataFrame, as_of: dt.date | str, days: int = EVENT_DAYS,
+                          share: float = DRAIN_SHARE) -> DataFrame:
+    """Pool-days of the window whose burned liquidity is a large share of all liquidity
+    minted to the pool up to that day, a rug-pull signal.
+
+    Mint and Burn totals per pool-day come from ``pool_daily_liquidity`` over every event up
+    to the end of ``as_of``; a running sum per pool (one row per active day, so bounded by
+    the span of the history) gives the liquidity minted so far. A pool-day is listed when
+    it burned liquidity and ``drain_share = lp_removed / minted_to_date`` is at least
+    ``share`` (or nothing was ever minted).
+    """
+    start, end = window_bounds(as_of, days)
+    daily = pool_daily_liquidity(lp_events.where(F.col("block_timestamp") < F.lit(end)))
+    to_date = Window.partitionBy("pool_address").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.withColumn("minted_to_date", F.sum("lp_added").over(to_date))
+    drain = F.try_divide(F.col("lp_removed"), F.nullif(F.col("minted_to_date"), F.lit(0.0)))
+    return (running.where((F.col("d") >= F.lit(start.date())) & (F.col("lp_removed") > 0))
+            .withColumn("drain_share", drain)
+            .where(F.col("drain_share").isNull() | (F.col("drain_share") >= F.lit(share)))
+            .select("pool_address", "d", "token0", "token1", "lp_removed", "minted_to_date",
+                    "drain_share"))

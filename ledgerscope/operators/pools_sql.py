@@ -40,3 +40,20 @@ TOKEN_LIQUIDITY_BOTH_SIDES_SQL = f"""{_REG}, {POOL_EVENTS_CTE}, {POOL_DAILY_CTE}
   SELECT token1, lp_added, lp_removed FROM pool_daily WHERE token1 <> '' AND token1 <> token0)
 SELECT token_address, sum(lp_added) AS lp_added_7d, sum(lp_removed) AS lp_removed_7d
 FROM credited GROUP BY 1"""
+
+POOL_LIQUIDITY_DRAINS_SQL = """WITH daily AS (
+  SELECT lower(pool_address) AS pool_address, CAST(timezone('UTC', block_timestamp) AS DATE) AS d,
+         max(lower(coalesce(token0, ''))) AS token0, max(lower(coalesce(token1, ''))) AS token1,
+         sum(CASE WHEN event_name = 'Mint' THEN coalesce(liq, 0) ELSE 0 END) AS lp_added,
+         sum(CASE WHEN event_name = 'Burn' THEN coalesce(liq, 0) ELSE 0 END) AS lp_removed
+  FROM lp_events WHERE CAST(timezone('UTC', block_timestamp) AS DATE) <= DATE '${as_of}'
+  GROUP BY 1, 2
+), running AS (
+  SELECT *, sum(lp_added) OVER (PARTITION BY pool_address ORDER BY d
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS minted_to_date
+  FROM daily
+), scored AS (
+  SELECT *, lp_removed / nullif(minted_to_date, 0) AS drain_share FROM running
+  WHERE d >= DATE '${as_of}' - 7 AND lp_removed > 0)
+SELECT pool_address, d, token0, token1, lp_removed, minted_to_date, drain_share FROM scored
+WHERE drain_share IS NULL OR drain_share >= 0.5"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.hexcodec import norm_address
-from ledgerscope.functions.timewin import trailing, utc_day
+from ledgerscope.functions.timewin import trailing, utc_day, window_bounds
 
 FEATURE_DAYS = 7
 
@@ -192,7 +192,6 @@ def token_recipient_bursts(transfers: DataFrame, as_of: dt.date | str, days: int
     recipients, as an airdrop or a wash of fresh wallets produces. First-seen days come
     from one aggregation per (token, recipient), which spreads a hot token over tasks.
     """
-    from ledgerscope.functions.timewin import window_bounds
     start, end = window_bounds(as_of, days)
     upto = transfers.where((F.col("block_timestamp") < F.lit(end)) & F.col("to_address").isNotNull())
     first = (upto.groupBy(norm_address("token_address").alias("token_address"),

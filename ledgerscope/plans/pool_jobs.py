@@ -38,3 +38,8 @@ def run_pool_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = pools.pool_events(ctx.inputs.logs, ctx.inputs.protocols, ctx.as_of)
     return overwrite_snapshot(events, ctx.path("pool_events"), date_of="block_timestamp",
                               cluster_by="pool_address")
+
+
+def run_pool_liquidity_drains(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = job_context(spark, data_dir)
+    return pools.pool_liquidity_drains(ctx.inputs.lp_events, ctx.as_of)

@@ -12,6 +12,7 @@ CASES = [
     (pj.run_v3_pools, pools_sql.V3_POOLS_SQL),
     (pj.run_pool_registry, pools_sql.POOL_REGISTRY_SQL),
     (pj.run_pool_events, pools_sql.POOL_EVENTS_SQL),
+    (pj.run_pool_liquidity_drains, pools_sql.POOL_LIQUIDITY_DRAINS_SQL),
     (aj.run_risky_tokens, alerts_sql.RISKY_TOKENS_SQL),
     (aj.run_latest_explanations, alerts_sql.LATEST_EXPLANATIONS_SQL),
     (aj.run_explanation_candidates, alerts_sql.EXPLANATION_CANDIDATES_SQL),
