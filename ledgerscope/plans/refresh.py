@@ -41,7 +41,8 @@ def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None =
 
     def step(name: str, build: Callable[[], object]) -> None:
         build()
-        done[name] = path(name)
+        if name != "publish":
+            done[name] = path(name)
         if stop_after == name:
             raise RefreshStopped(name)
 
@@ -108,6 +109,7 @@ def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None =
         # The three deliverables are also queryable by name in this session.
         for name, table in published.items():
             table.createOrReplaceTempView(name)
+            done[name] = path(name)
     step("publish", publish)
     return done
 
@@ -131,3 +133,25 @@ def run_refresh_restart(spark: SparkSession, data_dir: str, stop_after: str = "t
         pass
     run_refresh(ctx, root)
     return history_counts(spark, "/".join([ctx.workspace, root, "token_explanations"]))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m ledgerscope.plans.refresh DATA_DIR [--as-of D] [--now T] [--root NAME]``"""
+    import argparse
+
+    from ledgerscope.session import build_session
+
+    parser = argparse.ArgumentParser(description="Run the full refresh over a data folder.")
+    parser.add_argument("data_dir")
+    parser.add_argument("--as-of", dest="as_of")
+    parser.add_argument("--now")
+    parser.add_argument("--root", default="refresh")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    ctx = job_context(spark, args.data_dir, args.as_of, args.now)
+    for name, path in run_refresh(ctx, args.root).items():
+        print(f"{name}\t{path}")
+
+
+if __name__ == "__main__":
+    main()
