@@ -70,9 +70,12 @@ def scaled_column(stats: list[tuple[float | None, float | None]]) -> Column:
     return F.array(*parts)
 
 
-def standardize_features(inputs: DataFrame, stats) -> DataFrame:
-    """address plus ``scaled``: the five inputs centred and scaled with ``stats``."""
-    return inputs.select("address", scaled_column(stats).alias("scaled"))
+def standardize_features(inputs: DataFrame, stats, keep: tuple[str, ...] = ()) -> DataFrame:
+    """address plus ``scaled``: the five inputs centred and scaled with ``stats``.
+
+    ``keep`` names input columns to carry along, so later steps need no join back.
+    """
+    return inputs.select("address", *keep, scaled_column(stats).alias("scaled"))
 
 
 def kmeans_fit(scaled_train: DataFrame, k: int = N_CLUSTERS, max_iter: int = MAX_ITER,
@@ -107,14 +110,16 @@ def nearest_centroid(scaled: Column, centroids: list[list[float]]) -> Column:
     return F.array_min(F.array(*options))
 
 
-def kmeans_assign(scaled: DataFrame, centroids: list[list[float]]) -> DataFrame:
-    """address, cluster_id and Euclidean dist to the nearest centroid, for every row."""
+def kmeans_assign(scaled: DataFrame, centroids: list[list[float]],
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """address, cluster_id and Euclidean dist to the nearest centroid, for every row
+    (plus the ``keep`` columns, carried through unchanged)."""
     if not centroids:
-        return scaled.select("address", F.lit(None).cast("long").alias("cluster_id"),
+        return scaled.select("address", *keep, F.lit(None).cast("long").alias("cluster_id"),
                              F.lit(None).cast("double").alias("dist")).limit(0)
     best = nearest_centroid(F.col("scaled"), centroids)
-    return (scaled.select("address", best.alias("b"))
-            .select("address", F.col("b.cluster_id").alias("cluster_id"),
+    return (scaled.select("address", *keep, best.alias("b"))
+            .select("address", *keep, F.col("b.cluster_id").alias("cluster_id"),
                     F.col("b.dist").alias("dist")))
 
 

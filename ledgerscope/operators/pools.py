@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.functions.exactagg import exact_sum
 from ledgerscope.functions.hexcodec import (data_word_address, is_address, is_topic,
                                             norm_address, topic0, topic_address)
 from ledgerscope.functions.timewin import trailing, utc_day, window_bounds
@@ -172,8 +173,8 @@ def pool_daily_liquidity(events: DataFrame) -> DataFrame:
                            utc_day("block_timestamp").alias("d"))
             .agg(F.max(F.lower(F.coalesce(F.col("token0"), F.lit("")))).alias("token0"),
                  F.max(F.lower(F.coalesce(F.col("token1"), F.lit("")))).alias("token1"),
-                 F.sum(F.when(F.col("event_name") == "Mint", liq).otherwise(0.0)).alias("lp_added"),
-                 F.sum(F.when(F.col("event_name") == "Burn", liq).otherwise(0.0))
+                 exact_sum(F.when(F.col("event_name") == "Mint", liq).otherwise(0.0)).alias("lp_added"),
+                 exact_sum(F.when(F.col("event_name") == "Burn", liq).otherwise(0.0))
                  .alias("lp_removed")))
 
 
@@ -188,8 +189,8 @@ def liquidity_events(swaps: DataFrame, lp_events: DataFrame, as_of: dt.date | st
 def token_liquidity(pool_daily: DataFrame) -> DataFrame:
     """Liquidity per token, each pool-day credited to its token0 only ('' has its own row)."""
     return (pool_daily.groupBy(F.col("token0").alias("token_address"))
-            .agg(F.sum("lp_added").alias("lp_added_7d"),
-                 F.sum("lp_removed").alias("lp_removed_7d")))
+            .agg(exact_sum(F.col("lp_added")).alias("lp_added_7d"),
+                 exact_sum(F.col("lp_removed")).alias("lp_removed_7d")))
 
 
 def token_liquidity_both_sides(pool_daily: DataFrame) -> DataFrame:
@@ -198,8 +199,8 @@ def token_liquidity_both_sides(pool_daily: DataFrame) -> DataFrame:
                                        lambda t: t != F.lit("")))
     return (pool_daily.select(F.explode(tokens).alias("token_address"), "lp_added", "lp_removed")
             .groupBy("token_address")
-            .agg(F.sum("lp_added").alias("lp_added_7d"),
-                 F.sum("lp_removed").alias("lp_removed_7d")))
+            .agg(exact_sum(F.col("lp_added")).alias("lp_added_7d"),
+                 exact_sum(F.col("lp_removed")).alias("lp_removed_7d")))
 
 
 DRAIN_SHARE = 0.5

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.functions.exactagg import exact_stddev_samp
 from ledgerscope.functions.hexcodec import norm_address
 from ledgerscope.functions.timewin import trailing, utc_day, window_bounds
 
@@ -63,7 +64,7 @@ def token_volume_stats(daily: DataFrame) -> DataFrame:
     return (daily.groupBy("token_address")
             .agg(F.sum("txs").alias("vol_7d"),
                  F.avg("txs").alias("vol_avg"),
-                 F.stddev_samp("txs").alias("vol_std"),
+                 exact_stddev_samp(F.col("txs")).alias("vol_std"),
                  F.max("d").alias("last_day"))
             .withColumn("vol_z", F.try_divide(F.col("vol_7d") - F.col("vol_avg"),
                                               F.nullif(F.col("vol_std"), F.lit(0.0)))))
@@ -112,7 +113,7 @@ def token_vol_z_latest(daily: DataFrame) -> DataFrame:
     stats = (tagged.groupBy("token_address")
              .agg(F.sum(F.when(is_last, F.col("txs"))).alias("latest_txs"),
                   F.avg(F.when(~is_last, F.col("txs"))).alias("m"),
-                  F.stddev_samp(F.when(~is_last, F.col("txs"))).alias("s")))
+                  exact_stddev_samp(F.when(~is_last, F.col("txs"))).alias("s")))
     return stats.select(
         "token_address", F.col("latest_txs").cast("long").alias("latest_txs"),
         F.try_divide(F.col("latest_txs") - F.col("m"), F.nullif(F.col("s"), F.lit(0.0)))
@@ -133,7 +134,7 @@ def token_features(transfers: DataFrame, liquidity: DataFrame | None,
     feats = (daily.groupBy("token_address")
              .agg(F.sum("txs").alias("vol_7d"),
                   F.avg("txs").alias("vol_avg"),
-                  F.stddev_samp("txs").alias("vol_std"),
+                  exact_stddev_samp(F.col("txs")).alias("vol_std"),
                   F.try_divide(F.coalesce(F.sum("top_sum"), F.lit(0)).cast("double"),
                                F.nullif(F.sum("holders"), F.lit(0)).cast("double"))
                   .alias("top100_share"))

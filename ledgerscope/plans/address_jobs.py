@@ -49,14 +49,20 @@ def fit_address_model(ctx: JobContext, features: DataFrame, save: bool = True) -
     return AddressModel(inputs, train, stats, centroids, scaled)
 
 
+COPIED_INPUTS = ("tx_count", "unique_peers", "pct_internal_calls", "reuse_ratio")
+
+
 def anomalies(ctx: JobContext, features: DataFrame) -> DataFrame:
-    """Score every address and replace the stored address_anomalies table."""
+    """Score every address and replace the stored address_anomalies table.
+
+    The copied input columns travel with each row through scaling and assignment, so the
+    scores need no join back to the features.
+    """
     m = fit_address_model(ctx, features)
-    assigned = clustering.kmeans_assign(m.scaled, m.centroids).checkpoint(eager=True)
+    scaled = clustering.standardize_features(m.inputs, m.stats, keep=COPIED_INPUTS)
+    assigned = clustering.kmeans_assign(scaled, m.centroids, keep=COPIED_INPUTS).checkpoint(eager=True)
     scored = clustering.distance_zscores(assigned, clustering.distance_stats(assigned))
-    out = (m.inputs.join(scored, "address")
-           .select("address", "tx_count", "unique_peers", "pct_internal_calls", "reuse_ratio",
-                   "cluster_id", "dist", "dist_z", "is_anomaly"))
+    out = scored.select("address", *COPIED_INPUTS, "cluster_id", "dist", "dist_z", "is_anomaly")
     return overwrite_snapshot(out, ctx.path("address_anomalies"), cluster_by="address")
 
 
