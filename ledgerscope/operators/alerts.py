@@ -105,6 +105,19 @@ def filter_alerts(alerts: DataFrame, now: dt.datetime, search: str = "",
                     "explanation", "updated_at"))
 
 
+def filter_address_alerts(alerts: DataFrame, now: dt.datetime, search: str = "",
+                          flagged_only: bool = False,
+                          date_range: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """Dashboard filters on address alerts: address text, the anomaly toggle and a date
+    range on updated_at (default the 30 days ending at ``now``, both ends included)."""
+    start, end = date_range or (now - dt.timedelta(days=30), now)
+    cond = _contains_ci("address", search) & F.col("updated_at").between(
+        F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+    if flagged_only:
+        cond = cond & F.coalesce(F.col("is_anomaly"), F.lit(False))
+    return alerts.where(cond)
+
+
 def flagged_address_alerts(alerts: DataFrame, search: str = "") -> DataFrame:
     """Flagged addresses ranked by dist_z descending, then address, with a text search."""
     flagged = (alerts.where(F.coalesce(F.col("is_anomaly"), F.lit(False))

@@ -310,3 +310,12 @@ def test_positions_are_global(spark):
     rows = sorted(out.collect(), key=lambda r: r.position)
     assert [r.position for r in rows] == list(range(1, 1001))
     assert [(r.g, -r.id) for r in rows] == sorted((r.g, -r.id) for r in rows)
+
+
+def test_filter_address_alerts(spark):
+    rows = [(A, True, NOW - dt.timedelta(days=1)), (B, False, NOW - dt.timedelta(days=2)),
+            (C, None, NOW - dt.timedelta(days=40))]
+    df = spark.createDataFrame(rows, "address string, is_anomaly boolean, updated_at timestamp")
+    assert {r.address for r in alerts.filter_address_alerts(df, NOW).collect()} == {A, B}
+    assert [r.address for r in alerts.filter_address_alerts(df, NOW, flagged_only=True).collect()] == [A]
+    assert [r.address for r in alerts.filter_address_alerts(df, NOW, search=" BBB ").collect()] == [B]
