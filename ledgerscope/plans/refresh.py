@@ -30,8 +30,13 @@ class RefreshStopped(RuntimeError):
 
 
 def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None = None,
-                generator=None) -> dict[str, str]:
-    """Run every step into ``<workspace>/<root>``; returns the table paths written."""
+                generator=None, embedder=None) -> dict[str, str]:
+    """Run every step into ``<workspace>/<root>``; returns the table paths written.
+
+    ``generator`` and ``embedder`` are the caller's text and embedding models (see
+    ``operators.models``); the built-in rule-based generator and hashing embedder are used
+    when they are None.
+    """
     spark = ctx.spark
     # Every table of this refresh lives below <workspace>/<root>; sub-jobs see that folder
     # as their workspace.
@@ -82,7 +87,7 @@ def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None =
 
     def embedding():
         fps = spark.read.parquet(path("contract_fingerprint"))
-        overwrite_snapshot(contracts.contract_embedding(fps), path("contract_embedding"),
+        overwrite_snapshot(contracts.contract_embedding(fps, embedder), path("contract_embedding"),
                            cluster_by="address")
     step("contract_embedding", embedding)
     step("vector_index", lambda: contract_jobs.index(sub))
