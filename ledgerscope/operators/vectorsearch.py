@@ -220,12 +220,20 @@ class IvfIndex:
         return int(self.centroids.shape[0])
 
 
-def _ranked_cells(vectors: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarray:
-    """Per row, the ``n`` cells of highest cosine similarity; ties to the smaller cell."""
-    sims = np.round(_unit_rows(list(vectors)) @ centroids.T, DIST_DECIMALS)
-    cells = np.arange(centroids.shape[0])
-    return np.stack([np.lexsort((cells, -row))[:n] for row in sims]) if len(sims) else \
-        np.empty((0, n), dtype=np.int64)
+def _ranked_cells(vectors: np.ndarray, centroids: np.ndarray, n: int,
+                  chunk_rows: int = CHUNK_ROWS) -> np.ndarray:
+    """Per row, the ``n`` cells of highest cosine similarity; ties to the smaller cell.
+
+    Rows are taken ``chunk_rows`` at a time, so the similarity block stays
+    ``chunk_rows x cells`` whatever the batch size.
+    """
+    out = []
+    for start in range(0, len(vectors), chunk_rows):
+        sims = np.round(_unit_rows(list(vectors[start:start + chunk_rows])) @ centroids.T,
+                        DIST_DECIMALS)
+        # A stable sort keeps the smaller cell first among equal similarities.
+        out.append(np.argsort(-sims, axis=1, kind="stable")[:, :n])
+    return np.concatenate(out) if out else np.empty((0, n), dtype=np.int64)
 
 
 def assign_cells(df: DataFrame, centroids: np.ndarray, n_probe: int = 1) -> DataFrame:
