@@ -151,9 +151,5 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         b = token_jobs.features(job_context(spark, sf001)).drop("updated_at").collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    ra = sorted(tuple(r) for r in a)
-    rb = sorted(tuple(r) for r in b)
-    assert len(ra) == len(rb)
-    for x, y in zip(ra, rb):
-        assert x[0] == y[0] and x[1] == y[1]
-        assert all((u is None and v is None) or u == pytest.approx(v) for u, v in zip(x[2:], y[2:]))
+    # Sums and deviations are exact, so the tables match bit for bit.
+    assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b)
