@@ -50,7 +50,9 @@ def append_explanations(features: DataFrame, history_path: str, staging_root: st
     at_now = F.col("generated_at") == F.lit(now).cast("timestamp")
     before = history.where(F.col("generated_at") < F.lit(now).cast("timestamp"))
     done = history.where(at_now).select(F.lower("token_address").alias("token_address")).distinct()
-    full = explanation_candidates(features, before, now, cap=cap)
+    # At most ``cap`` rows, materialised once so every later step of the run sees the
+    # same candidates without recomputing the features.
+    full = explanation_candidates(features, before, now, cap=cap).checkpoint(eager=True)
     cands = full.select("token_address").join(done, "token_address", "left_anti")
     stamp = now.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     stage = f"{staging_root}/replies/generated_at={stamp}"

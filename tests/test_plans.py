@@ -49,3 +49,9 @@ def test_vector_search_has_no_pair_rows(spark, sf001):
     text = plan_text(vectorsearch.vector_search(base))
     assert "FlatMapCoGroupsInPandas" in text and "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
+
+
+def test_bounded_queries_scan_the_base_in_place(spark, sf001):
+    base = vectorsearch.base_vectors(job_context(spark, sf001).inputs.embeddings)
+    text = plan_text(vectorsearch.similar_contracts(base, query_limit=50))
+    assert "MapInPandas" in text and "FlatMapCoGroupsInPandas" not in text
