@@ -67,40 +67,48 @@ def anomalies(ctx: JobContext, features: DataFrame) -> DataFrame:
 
 
 def run_address_tx_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender over the week: transactions, peers, mean value, self-send ratio, last day."""
     ctx = job_context(spark, data_dir)
     return addresses.address_tx_stats(ctx.inputs.transactions, ctx.as_of)
 
 
 def run_internal_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trace sender over the week: share of plain internal calls."""
     ctx = job_context(spark, data_dir)
     return addresses.internal_call_ratio(ctx.inputs.traces, ctx.as_of)
 
 
 def run_behavior_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-number behaviour vector per sender."""
     ctx = job_context(spark, data_dir)
     return addresses.behavior_vector(addresses.address_tx_stats(ctx.inputs.transactions, ctx.as_of),
                                      addresses.internal_call_ratio(ctx.inputs.traces, ctx.as_of))
 
 
 def run_address_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build per-sender features and replace the stored snapshot (partitioned by day)."""
     return stored_features(job_context(spark, data_dir))
 
 
 def run_wash_trade_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address pairs that sent each other transactions during the week."""
     ctx = job_context(spark, data_dir)
     return addresses.wash_trade_pairs(ctx.inputs.transactions, ctx.as_of)
 
 
 def run_address_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five numeric clustering inputs per address."""
     return clustering.address_model_inputs(stored_features(job_context(spark, data_dir)))
 
 
 def run_hash_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeatable one-in-ten MD5 sample of addresses used for training."""
     feats = stored_features(job_context(spark, data_dir))
     return clustering.hash_sample(feats).select("address")
 
 
 def run_standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five inputs scaled with statistics fitted on the training rows."""
     ctx = job_context(spark, data_dir)
     inputs = clustering.address_model_inputs(stored_features(ctx))
     stats = clustering.fit_scaler(clustering.training_rows(inputs))
@@ -115,12 +123,14 @@ def run_kmeans_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest centroid and its distance for every address."""
     ctx = job_context(spark, data_dir)
     m = fit_address_model(ctx, stored_features(ctx))
     return clustering.kmeans_assign(m.scaled, m.centroids)
 
 
 def run_distance_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global z-score of centroid distances and the flag above 3."""
     ctx = job_context(spark, data_dir)
     m = fit_address_model(ctx, stored_features(ctx))
     assigned = clustering.kmeans_assign(m.scaled, m.centroids).checkpoint(eager=True)
@@ -128,6 +138,7 @@ def run_distance_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_address_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every address against the fitted clusters and store address_anomalies."""
     ctx = job_context(spark, data_dir)
     return anomalies(ctx, stored_features(ctx))
 
@@ -138,8 +149,10 @@ def address_alert_rows(ctx: JobContext) -> DataFrame:
 
 
 def run_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address features joined to their anomaly scores."""
     return address_alert_rows(job_context(spark, data_dir))
 
 
 def run_flagged_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged addresses ranked by distance z-score."""
     return alerts.flagged_address_alerts(address_alert_rows(job_context(spark, data_dir)))

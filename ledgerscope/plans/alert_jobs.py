@@ -16,21 +16,25 @@ def token_alert_rows(ctx: JobContext) -> DataFrame:
 
 
 def run_risky_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token feature rows that trip any of the three risk thresholds."""
     f = explanations.risky_tokens(features(job_context(spark, data_dir)))
     return f.select("token_address", "vol_7d", "vol_z", "top100_share", "lp_added_7d",
                     "lp_removed_7d", "updated_at")
 
 
 def run_latest_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest explanation per token from the explanation history."""
     return explanations.latest_explanations(job_context(spark, data_dir).inputs.explanations)
 
 
 def run_explanation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risky tokens needing a new explanation, the 100 riskiest first."""
     ctx = job_context(spark, data_dir)
     return explanations.explanation_candidates(features(ctx), ctx.inputs.explanations, ctx.now)
 
 
 def run_explanation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-sentence explanation request per candidate token."""
     ctx = job_context(spark, data_dir)
     cands = explanations.explanation_candidates(features(ctx), ctx.inputs.explanations, ctx.now)
     return explanations.explanation_prompts(cands)
@@ -56,10 +60,12 @@ def run_token_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_token_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risky tokens with their latest explanation or the fallback sentence."""
     return token_alert_rows(job_context(spark, data_dir))
 
 
 def run_dashboard_token_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token alerts under the dashboard's looser thresholds."""
     ctx = job_context(spark, data_dir)
     return alerts.dashboard_token_alerts(features(ctx), ctx.inputs.explanations)
 
@@ -74,6 +80,7 @@ def run_top_token_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_alert_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour level per metric of each token alert."""
     return alerts.alert_severity(token_alert_rows(job_context(spark, data_dir)))
 
 
@@ -84,6 +91,7 @@ def run_filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_explorer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A block-explorer link per token alert."""
     return alerts.explorer_links(token_alert_rows(job_context(spark, data_dir)))
 
 

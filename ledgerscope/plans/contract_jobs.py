@@ -36,11 +36,13 @@ def index(ctx: JobContext) -> vectorsearch.IvfIndex:
 
 
 def run_contract_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs per contract and event signature over the last 30 days."""
     ctx = job_context(spark, data_dir)
     return contracts.contract_event_counts(ctx.inputs.logs, ctx.as_of)
 
 
 def run_contract_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the text fingerprint per contract and store it."""
     return fingerprints(job_context(spark, data_dir))
 
 
@@ -52,14 +54,17 @@ def run_contract_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the cosine cell index over contract vectors; one cell per address."""
     return index(job_context(spark, data_dir)).vectors.select("address", "cell")
 
 
 def run_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact top-5 neighbours of every contract vector, itself included."""
     return vectorsearch.vector_search(base(job_context(spark, data_dir)))
 
 
 def run_ivf_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top-5 neighbours through the cell index, probing 4 cells."""
     ctx = job_context(spark, data_dir)
     return vectorsearch.ivf_vector_search(index(ctx), base(ctx), DEFAULT_PROBES)
 
@@ -70,14 +75,17 @@ def similar(ctx: JobContext) -> DataFrame:
 
 
 def run_similar_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most similar other contracts for the 1,000 lowest addresses; stored."""
     return similar(job_context(spark, data_dir))
 
 
 def run_similar_contracts_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most similar other contracts for every contract."""
     return vectorsearch.similar_contracts(base(job_context(spark, data_dir)), query_limit=None)
 
 
 def run_ivf_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of the cell-index search against exact search per probe count."""
     ctx = job_context(spark, data_dir)
     b = base(ctx)
     exact = vectorsearch.vector_search(b).checkpoint(eager=True)
@@ -85,4 +93,5 @@ def run_ivf_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_neighbor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar-contract pairs by ascending distance with their position."""
     return alerts.neighbor_report(similar(job_context(spark, data_dir)))

@@ -24,12 +24,14 @@ def forecasts(ctx: JobContext, cutoff: dt.date, name: str = "token_forecast") ->
 
 
 def run_arima_token_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one ARIMA model per token and store the parameter table."""
     ctx = job_context(spark, data_dir)
     return fitted_params(ctx, ctx.as_of).select("token_address", "n_points", "last_day", "p", "d",
                                                 "q", "sigma2")
 
 
 def run_token_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven daily forecasts per token with an 80% interval; stored."""
     ctx = job_context(spark, data_dir)
     return forecasts(ctx, ctx.as_of)
 

@@ -10,24 +10,29 @@ from ledgerscope.sources.sinks import overwrite_snapshot
 
 
 def run_validate_protocols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each protocols row with its lower-cased factory and whether its constants can match a log."""
     return pools.validate_protocols(job_context(spark, data_dir).inputs.protocols)
 
 
 def run_decode_log_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses decoded from each log's topics 1-2 and data words 0-2."""
     return pools.decode_log_addresses(job_context(spark, data_dir).inputs.logs)
 
 
 def run_v2_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct token pairs and pools created by the listed v2 factories in the last 30 days."""
     ctx = job_context(spark, data_dir)
     return pools.v2_pairs(ctx.inputs.logs, ctx.inputs.protocols, ctx.as_of)
 
 
 def run_v3_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct token pairs and pools created by the listed v3 factories in the last 30 days."""
     ctx = job_context(spark, data_dir)
     return pools.v3_pools(ctx.inputs.logs, ctx.inputs.protocols, ctx.as_of)
 
 
 def run_pool_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pools created in the last 30 days: v2 pairs and v3 pools as a bag union."""
     ctx = job_context(spark, data_dir)
     return pools.pool_registry(ctx.inputs.logs, ctx.inputs.protocols, ctx.as_of)
 
@@ -41,5 +46,6 @@ def run_pool_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_pool_liquidity_drains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool-days of the week that burned at least half of the liquidity minted so far."""
     ctx = job_context(spark, data_dir)
     return pools.pool_liquidity_drains(ctx.inputs.lp_events, ctx.as_of)

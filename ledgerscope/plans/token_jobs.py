@@ -34,42 +34,52 @@ def features(ctx: JobContext) -> DataFrame:
 
 
 def run_token_recipient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers per token, UTC day and recipient over the trailing week."""
     return _counts(job_context(spark, data_dir))
 
 
 def run_token_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token-day of the week: transfers and distinct recipients."""
     return _daily(job_context(spark, data_dir))
 
 
 def run_token_top_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token-day: transfers received by the 100 busiest recipients."""
     return tokens.token_top_recipients(_counts(job_context(spark, data_dir)))
 
 
 def run_token_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly volume, daily mean and deviation, last active day and vol_z per token."""
     return tokens.token_volume_stats(_daily(job_context(spark, data_dir)))
 
 
 def run_token_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token: summed daily top-100 transfers over summed daily recipients."""
     return tokens.token_concentration(_counts(job_context(spark, data_dir)))
 
 
 def run_token_top_transfer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token: share of the week's transfers that went to each day's top 100."""
     return tokens.token_top_transfer_share(_counts(job_context(spark, data_dir)))
 
 
 def run_token_vol_z_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token: the last active day's transfers against the earlier active days."""
     return tokens.token_vol_z_latest(_daily(job_context(spark, data_dir)))
 
 
 def run_pool_daily_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pool-day of the week: Mint liquidity added and Burn liquidity removed."""
     return pool_daily(job_context(spark, data_dir))
 
 
 def run_token_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liquidity added and removed per token, each pool-day credited to its token0."""
     return pools.token_liquidity(pool_daily(job_context(spark, data_dir)))
 
 
 def run_token_liquidity_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liquidity added and removed per token, each pool-day credited to both tokens."""
     return pools.token_liquidity_both_sides(pool_daily(job_context(spark, data_dir)))
 
 
@@ -81,15 +91,18 @@ def run_token_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_token_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers per token and day over the trailing fifteen dates."""
     ctx = job_context(spark, data_dir)
     return tokens.token_daily_series(ctx.inputs.transfers, ctx.as_of)
 
 
 def run_token_daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series with silent days as zero from each token's first active day."""
     ctx = job_context(spark, data_dir)
     return tokens.token_daily_series_filled(ctx.inputs.transfers, ctx.as_of)
 
 
 def run_token_recipient_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token-day: first-time recipients, flagging bursts of 100 or more."""
     ctx = job_context(spark, data_dir)
     return tokens.token_recipient_bursts(ctx.inputs.transfers, ctx.as_of)
