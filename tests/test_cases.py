@@ -319,3 +319,17 @@ def test_filter_address_alerts(spark):
     assert {r.address for r in alerts.filter_address_alerts(df, NOW).collect()} == {A, B}
     assert [r.address for r in alerts.filter_address_alerts(df, NOW, flagged_only=True).collect()] == [A]
     assert [r.address for r in alerts.filter_address_alerts(df, NOW, search=" BBB ").collect()] == [B]
+
+
+def test_validate_protocols_edge_rows(spark):
+    good_topic = "0x" + "A" * 64
+    rows = [
+        dict(version="v2", factory=" " + FACTORY.upper().replace("0X", "0x") + " ", created_topic=good_topic,
+             pool_word=0, swap_topic=None),
+        dict(version="v2", factory=None, created_topic=good_topic, pool_word=0),
+        dict(version="v2", factory=FACTORY, created_topic=None, pool_word=0),
+        dict(version="v3", factory=FACTORY, created_topic=good_topic, pool_word=-1),
+        dict(version="v3", factory=FACTORY, created_topic=good_topic, pool_word=1, swap_topic="0x12"),
+    ]
+    got = [(r.factory, r.valid) for r in pools.validate_protocols(frame(spark, "protocols", rows)).collect()]
+    assert got == [(FACTORY, True), (None, False), (FACTORY, False), (FACTORY, False), (FACTORY, False)]
