@@ -12,7 +12,7 @@ _CANDIDATES_CTE = f"""{TOKEN_FEATURES_CTE}, {LATEST_CTE}, candidates AS (
   SELECT f.token_address, f.vol_z, f.top100_share, f.lp_removed_7d
   FROM token_features f LEFT JOIN latest l USING (token_address)
   WHERE {RISK_RULE.replace('vol_z', 'f.vol_z').replace('top100_share', 'f.top100_share').replace('lp_removed_7d', 'f.lp_removed_7d')}
-    AND (l.token_address IS NULL OR l.generated_at < TIMESTAMP '${{now}}' - INTERVAL 1 DAY)
+    AND (l.token_address IS NULL OR timezone('UTC', l.generated_at) < TIMESTAMP '${{now}}' - INTERVAL 1 DAY)
   ORDER BY f.vol_z DESC NULLS LAST, f.top100_share DESC NULLS LAST, f.lp_removed_7d DESC NULLS LAST,
            f.token_address
   LIMIT 100
