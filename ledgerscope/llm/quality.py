@@ -27,8 +27,8 @@ BUCKETS_LOG2 = 17
 DIMENSIONS = 16
 TRAIN_ROWS = 6_000
 BATCH = 32
-STEPS = 1_500
-RATE = 0.3
+STEPS = 400
+RATE = 0.5
 GOOD = 0.7
 
 
