@@ -64,7 +64,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document's ids as little-endian 32-bit numbers, and the number of ids in all documents before it."""
     blocks = spark.read.parquet(path)
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    # One row per written partition, so a single task can add them up.
+    # One row per written partition, so a single task can add them up and every task can hold them.
     shards = blocks.groupBy("shard").agg(F.sum(F.aggregate("token_counts", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
@@ -82,7 +82,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                          None, pa.py_buffer((4 * np.append(starts, len(ids))).astype(np.int32)),
                          pa.py_buffer(ids.astype("<u4"))])], ["doc_id", "start", "ids"])
 
-    return blocks.join(shards, "shard").mapInArrow(decode, f"doc_id {kind}, start long, ids binary")
+    return blocks.join(F.broadcast(shards), "shard").mapInArrow(decode, f"doc_id {kind}, start long, ids binary")
 
 
 def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
