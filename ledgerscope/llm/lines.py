@@ -33,7 +33,8 @@ VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
 def tokens(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, VARIABLE, "<*>")), r"\s+")
+    masked = F.when(F.regexp_like(line, F.lit(r"\d")), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
+    return F.split(F.trim(masked), r"\s+")
 
 
 def pattern(line: Column) -> Column:
@@ -48,7 +49,7 @@ def text_lines(docs: DataFrame) -> DataFrame:
     split = each.where(F.col("x.line").rlike(r"\S")).select("text_key", "x.neighbours", tokens(F.col("x.line")).alias("tokens"))
     return split.select("text_key", "neighbours", F.xxhash64("tokens").alias("pattern"),
                         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-                        F.transform("tokens", lambda t: F.xxhash64(t).bitwiseAND(32767).cast("short")).alias("signs"))
+                        F.transform("tokens", lambda t: F.xxhash64(t).bitwiseAND(127).cast("byte")).alias("signs"))
 
 
 def templates(lines: DataFrame) -> DataFrame:
@@ -66,6 +67,9 @@ def templates(lines: DataFrame) -> DataFrame:
 
 def recurring_patterns(lines: DataFrame) -> DataFrame:
     """The patterns of all templates that are boilerplate."""
+    # A template lies in one leaf, so leaves with fewer lines than it needs can't hold one.
+    busy = lines.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= MIN_TEXTS).select("leaf")
+    lines = settled(lines.join(busy, "leaf"), "busy-lines")
     patterns = lines.select("pattern").distinct().join(templates(lines), "pattern", "left").select(
         "pattern", F.coalesce("template", "pattern").alias("template"))
     texts = (lines.select("pattern", "text_key", "neighbours").distinct().join(patterns, "pattern")
