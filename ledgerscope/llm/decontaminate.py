@@ -18,7 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.columns import let
+from ledgerscope.llm.columns import let, row_columns, with_row
 
 WINDOW = 10
 #: Windows that are sent to all tasks at once, about 500 MB; a larger benchmark takes several passes.
@@ -85,12 +85,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, spans_only: bool = False) -> DataFrame:
     """`docs` without the documents that hold benchmark passages, or without just those passages."""
-    found = marked(docs, benchmark, window)
+    found = marked(with_row(docs), benchmark, window)
     if not spans_only:
-        return found.where("_hits is null").drop("_hits")
+        return found.where("_hits is null").select("_row.*")
     # Each piece is one word with what follows it, up to the next word; what precedes the first is a piece too.
     pieces = F.split("text", rf"(?<={SEPARATOR})(?=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])")
     lead = F.when(F.col("text").rlike(f"^{SEPARATOR}"), 0).otherwise(1)
     kept = F.filter(pieces, lambda _, i: ~F.exists("_hits", lambda x: (i + lead >= x["at"]) & (i + lead < x["at"] + F.size(x["words"]))))
     text = F.when(F.col("_hits").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    return found.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    return found.select(*row_columns(docs, text))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.columns import let
+from ledgerscope.llm.columns import let, row_columns, with_row
 from ledgerscope.llm.storage import settled
 
 LEADING_TOKENS = 3
@@ -95,7 +95,7 @@ def kept_lines() -> Column:
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """`docs` with the same rows and columns, and texts without boilerplate lines."""
     text = F.when(F.col("_dropped_patterns").isNull(), F.col("text")).otherwise(F.array_join(kept_lines(), "\n"))
-    return marked(docs).select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    return marked(with_row(docs)).select(*row_columns(docs, text))
 
 
 def recurring_line_report(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.columns import with_row
 from ledgerscope.llm.textscan import Words, chunks
 
 BUCKETS_LOG2 = 17
@@ -123,5 +124,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score is at least GOOD, with their columns."""
-    scored = quality_scores(docs.withColumn("_row", F.struct(*docs.columns)).select("doc_id", "text", "_row"), labels)
+    scored = quality_scores(with_row(docs), labels)
     return scored.where(F.col("score") >= GOOD).select("_row.*")

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.columns import with_row
 from ledgerscope.llm.components import connected_components
 from ledgerscope.llm.storage import settled
 from ledgerscope.llm.textscan import Words, chunks
@@ -53,7 +54,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """`docs` with only the first document of each group of near duplicates."""
     found = near_duplicates(docs)
     first = found.where(F.expr("doc_id <=> component_id")).select(F.col("doc_id").alias("_first_id")).distinct()
-    return docs.join(first, F.expr("doc_id <=> _first_id"), "left_semi").dropDuplicates(["doc_id"])
+    return (with_row(docs).join(first, F.expr("doc_id <=> _first_id"), "left_semi").dropDuplicates(["doc_id"])
+            .select("_row.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
