@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Doubles up to 10^26 are summed as decimal(38,12); larger ones fall back to a double sum.
-_EXACT = "decimal(38,12)"
+# Doubles that this type holds without loss are summed in it; if a group has others, very small
+# or very large ones, its doubles are summed as they are.
+_EXACT = "decimal(38,18)"
 
 
 def exact_sum(x: Column) -> Column:
-    """Sum of a double column, exact (hence order-independent) for values below 10^26."""
+    """Sum of a double column, exact (hence order-independent) where its values allow it."""
     dec = x.try_cast(_EXACT)
-    exact = F.when(F.count(x) == F.count(dec), F.try_sum(dec).cast("double"))
+    exact = F.when(F.count(x) == F.count_if(dec.cast("double") == x), F.try_sum(dec).cast("double"))
     return F.coalesce(exact, F.sum(x))
 
 

@@ -50,22 +50,25 @@ def hashed_embeddings(texts: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
 
     Each ``topic:count`` item adds ``log1p(count)`` to slot ``xxhash64(topic) mod dim``
     and the vector is scaled to unit length, so equal text always gives an equal vector.
-    Items are exploded and summed per (address, slot); each contract then gathers at
-    most ``dim`` slot weights, bounded whatever the data size. Input: address, fp_text.
+    The vector is computed inside its own row, in text order. Input: address, fp_text.
     """
-    items = texts.select("address", F.explode(F.split(F.col("fp_text"), r" \| ")).alias("it"))
-    weights = (items.select(
-        "address",
-        F.pmod(F.xxhash64(F.substring_index("it", ":", 1)), F.lit(dim)).alias("slot"),
-        F.coalesce(F.log1p(F.substring_index("it", ":", -1).cast("double")), F.lit(1.0)).alias("w"))
-        .groupBy("address", "slot").agg(F.sum("w").alias("w")))
-    per_contract = (weights.groupBy("address")
-                    .agg(F.map_from_entries(F.collect_list(F.struct("slot", "w"))).alias("m"),
-                         F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm")))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0))
-                        / F.when(F.col("norm") > 0, F.col("norm")).otherwise(F.lit(1.0)))
-    return per_contract.select("address", dense.alias("embed"))
+    once = lambda value, body: F.transform(F.array(value), body)[0]  # computed once per row
+
+    def slots(items):
+        return F.transform(items, lambda it: F.struct(
+            F.pmod(F.xxhash64(F.substring_index(it, ":", 1)), F.lit(dim)).alias("slot"),
+            F.coalesce(F.log1p(F.substring_index(it, ":", -1).try_cast("double")), F.lit(1.0)).alias("w")))
+
+    def dense(weights):
+        return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.aggregate(
+            F.filter(weights, lambda x: x["slot"] == i), F.lit(0.0), lambda a, x: a + x["w"]))
+
+    def unit(vector):
+        norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda a, x: a + x * x))
+        return once(norm, lambda n: F.transform(vector, lambda x: x / F.when(n > 0, n).otherwise(F.lit(1.0))))
+
+    embed = once(slots(F.split(F.col("fp_text"), r" \| ")), lambda w: once(dense(w), unit))
+    return texts.select("address", embed.alias("embed"))
 
 
 def contract_embedding(fingerprints: DataFrame, embedder: ColumnModel | BatchModel | None = None,

@@ -9,6 +9,7 @@ riskiest first.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,7 +133,9 @@ def generate_text(prompts: DataFrame, generator: ColumnModel | BatchModel | None
     if isinstance(gen, ColumnModel):
         replied = prompts.withColumn("_reply", gen(F.col("prompt")))
     else:
-        replied = run_batch_model(prompts, gen.with_options(max_output_tokens=max_output_tokens),
-                                  "prompt", "_reply", T.StringType())
-    return replied.select("token_address", "prompt",
-                          F.get_json_object(F.col("_reply"), REPLY_TEXT_PATH).alias("explanation"))
+        # One prompt per call, so that a failed call costs one explanation.
+        single = replace(gen.with_options(max_output_tokens=max_output_tokens), batch_size=1)
+        replied = run_batch_model(prompts, single, "prompt", "_reply", T.StringType(), failed_as_null=True)
+    found = F.try_variant_get(F.try_parse_json(F.col("_reply")), F.lit(REPLY_TEXT_PATH), "variant")
+    text = F.when(F.schema_of_variant(found) == "STRING", F.get_json_object(F.col("_reply"), REPLY_TEXT_PATH))
+    return replied.select("token_address", "prompt", text.alias("explanation"))

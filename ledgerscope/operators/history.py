@@ -27,7 +27,8 @@ HISTORY_COLUMNS = ["token_address", "explanation", "generated_at"]
 def ensure_history(spark: SparkSession, path: str, seed: DataFrame | None = None) -> DataFrame:
     """The history table at ``path``; created (from ``seed`` rows, if given) when missing."""
     table = read_if_exists(spark, path, TOKEN_EXPLANATIONS)
-    if table is not None:
+    # A folder without files is left by a first write that was cut off.
+    if table is not None and table.inputFiles():
         return table
     rows = (seed.select(*HISTORY_COLUMNS) if seed is not None
             else spark.createDataFrame([], TOKEN_EXPLANATIONS))
@@ -40,23 +41,24 @@ def append_explanations(features: DataFrame, history_path: str, staging_root: st
                         cap: int = 100, seed: DataFrame | None = None) -> DataFrame:
     """Explain up to ``cap`` candidates, append them to the history, return the new rows.
 
-    Candidates are chosen from the history as it stood before ``now``, so every attempt
-    at the same ``now`` picks the same tokens; tokens already appended at ``now`` by an
-    earlier attempt are skipped. A run at one ``now`` therefore appends at most ``cap``
+    Candidates are chosen from the history without the rows that this run's own earlier
+    attempts appended, so every attempt at the same ``now`` picks the same tokens; tokens
+    already appended at ``now`` are skipped. Rows dated after ``now`` count as fresh. A run at one ``now`` therefore appends at most ``cap``
     rows however often it is retried.
     """
     spark = features.sparkSession
     history = ensure_history(spark, history_path, seed)
     at_now = F.col("generated_at") == F.lit(now).cast("timestamp")
-    before = history.where(F.col("generated_at") < F.lit(now).cast("timestamp"))
+    stamp = now.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    stage = f"{staging_root}/replies/generated_at={stamp}"
+    staged = read_if_exists(spark, stage, TOKEN_EXPLANATIONS)
+    before = history if staged is None else history.join(
+        staged.select("token_address", "generated_at").distinct(), ["token_address", "generated_at"], "left_anti")
     done = history.where(at_now).select(F.lower("token_address").alias("token_address")).distinct()
     # At most ``cap`` rows, materialised once so every later step of the run sees the
     # same candidates without recomputing the features.
     full = explanation_candidates(features, before, now, cap=cap).checkpoint(eager=True)
     cands = full.select("token_address").join(done, "token_address", "left_anti")
-    stamp = now.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    stage = f"{staging_root}/replies/generated_at={stamp}"
-    staged = read_if_exists(spark, stage, TOKEN_EXPLANATIONS)
     todo = cands if staged is None else cands.join(staged.select("token_address"), "token_address",
                                                    "left_anti")
     fresh_prompts = explanation_prompts(full.join(todo, "token_address", "left_semi"))

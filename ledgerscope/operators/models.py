@@ -32,8 +32,7 @@ class BatchModel:
 
     ``load`` (optional) builds a client or weights once per task and is passed to ``fn``
     as its second argument. ``options`` are keyword arguments for every call (the caller's
-    own, plus those the operator adds, such as ``max_output_tokens``). A failing call
-    yields NULL outputs for its batch instead of failing the job.
+    own, plus those the operator adds, such as ``max_output_tokens``).
     """
 
     fn: Callable[..., object]
@@ -46,8 +45,11 @@ class BatchModel:
 
 
 def run_batch_model(df: DataFrame, model: BatchModel, input_col: str, output_col: str,
-                    output_type: T.DataType) -> DataFrame:
-    """Append ``output_col`` computed by ``model`` from ``input_col``, batch by batch."""
+                    output_type: T.DataType, failed_as_null: bool = False) -> DataFrame:
+    """Append ``output_col`` computed by ``model`` from ``input_col``, batch by batch.
+
+    A failing call fails the job, or gives NULL for its batch with ``failed_as_null``.
+    """
     schema = T.StructType(list(df.schema.fields) + [T.StructField(output_col, output_type, True)])
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,8 +62,10 @@ def run_batch_model(df: DataFrame, model: BatchModel, input_col: str, output_col
                            if model.load is not None else model.fn(part[input_col], **model.options))
                     values = list(out)
                     if len(values) != len(part):
-                        values = [None] * len(part)
+                        raise ValueError(f"the model returned {len(values)} outputs for {len(part)} inputs")
                 except Exception:
+                    if not failed_as_null:
+                        raise
                     values = [None] * len(part)
                 part[output_col] = values
                 yield part

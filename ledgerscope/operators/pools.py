@@ -20,9 +20,8 @@ from ledgerscope.functions.timewin import trailing, utc_day, window_bounds
 CREATION_DAYS = 30
 EVENT_DAYS = 7
 
-# The protocols table is configuration: a handful of factories. Jobs refuse a table
-# beyond this many rows instead of shipping an unbounded table to every task.
-MAX_PROTOCOL_ROWS = 10_000
+# Versions whose creation logs the registry knows how to read.
+VERSIONS = ["v2", "v3"]
 
 
 def _factory_and_validity(protocols: DataFrame):
@@ -70,15 +69,25 @@ def decode_log_addresses(logs: DataFrame) -> DataFrame:
         data_word_address("data", 2).alias("addr_word2"))
 
 
-def protocol_constants(protocols: DataFrame, version: str | None = None) -> list:
-    """The valid protocols rows as constants, refusing an unbounded table."""
-    rows = valid_protocols(protocols)
-    if version is not None:
-        rows = rows.where(F.col("version") == version)
-    got = rows.limit(MAX_PROTOCOL_ROWS + 1).collect()
-    if len(got) > MAX_PROTOCOL_ROWS:
-        raise ValueError(f"protocols table exceeds {MAX_PROTOCOL_ROWS} rows")
-    return got
+def swap_logs(logs: DataFrame, protocols: DataFrame) -> DataFrame:
+    """The logs whose first topic is a swap topic of a valid protocol."""
+    topics = valid_protocols(protocols).where("swap_topic is not null").select("swap_topic").distinct()
+    return logs.join(topics, topic0("topics") == F.col("swap_topic"), "left_semi")
+
+
+def created_pool_rows(logs: DataFrame, protocols: DataFrame, versions: list[str]) -> DataFrame:
+    """version, token0, token1 and pool_address of every creation log that decodes.
+
+    Logs are joined to the valid protocols on factory and topic. Spark broadcasts the protocols
+    while they are small and shuffles both sides otherwise.
+    """
+    factories = valid_protocols(protocols).where(F.col("version").isin(versions)).select(
+        "version", "factory", "created_topic", "pool_word").distinct()
+    emitted = logs.select(norm_address("address").alias("factory"), topic0("topics").alias("created_topic"), "topics", "data")
+    return (emitted.join(factories, ["factory", "created_topic"])
+            .select("version", topic_address("topics", 1).alias("token0"), topic_address("topics", 2).alias("token1"),
+                    data_word_address("data", F.col("pool_word")).alias("pool_address"))
+            .where("token0 is not null and token1 is not null and pool_address is not null"))
 
 
 def created_pools(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
@@ -90,32 +99,8 @@ def created_pools(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
     a log where any of the three fails to decode yields nothing. All versions are decoded
     in one pass over the logs; ``version`` keeps only that version's factories.
     """
-    rows = [r for r in protocol_constants(protocols) if version is None or r["version"] == version]
-    if not rows:
-        empty = "version string, token0 string, token1 string, pool_address string"
-        return logs.sparkSession.createDataFrame([], empty)
-    emitter = norm_address("address")
-    sig = topic0("topics")
-    # Each (factory, created_topic) pair maps to its version and pool word; the pairs are
-    # constants, so matching is a filter and a projection in the scan stage, not a join.
-    match = None
-    for r in rows:
-        cond = (emitter == F.lit(r["factory"])) & (sig == F.lit(r["created_topic"]))
-        match = cond if match is None else (match | cond)
-    t = trailing(logs, as_of, days).where(match)
-    # A factory listed under two versions yields its logs for each of them.
-    decoded = t.select(F.explode(F.array_distinct(F.array(*[
-        F.when((emitter == F.lit(r["factory"])) & (sig == F.lit(r["created_topic"])),
-               F.struct(F.lit(r["version"]).alias("v"), F.lit(r["pool_word"]).alias("w")))
-        for r in rows]))).alias("m"), "topics", "data")
-    decoded = decoded.where(F.col("m").isNotNull()).select(
-        F.col("m.v").alias("version"),
-        topic_address("topics", 1).alias("token0"),
-        topic_address("topics", 2).alias("token1"),
-        data_word_address("data", F.col("m.w")).alias("pool_address"))
-    return (decoded.where(F.col("token0").isNotNull() & F.col("token1").isNotNull()
-                          & F.col("pool_address").isNotNull())
-            .distinct())
+    versions = VERSIONS if version is None else [version]
+    return created_pool_rows(trailing(logs, as_of, days), protocols, versions).distinct()
 
 
 def v2_pairs(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
@@ -149,10 +134,7 @@ def pool_events(logs: DataFrame, protocols: DataFrame, as_of: dt.date | str,
     """
     if registry is None:
         registry = pool_registry(logs, protocols, as_of, creation_days)
-    swap_topics = sorted({r["swap_topic"] for r in protocol_constants(protocols)
-                          if r["swap_topic"] is not None})
-    swaps = (trailing(logs, as_of, days)
-             .where(topic0("topics").isin(swap_topics) if swap_topics else F.lit(False))
+    swaps = (swap_logs(trailing(logs, as_of, days), protocols)
              .select(norm_address("address").alias("pool_address"), "block_timestamp",
                      F.col("transaction_hash").alias("tx_hash")))
     nul = F.lit(None).cast("double")

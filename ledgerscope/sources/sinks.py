@@ -81,7 +81,8 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export a small report as one CSV file with a header row."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                               ignoreTrailingWhiteSpace=False)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -90,11 +91,3 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
-
-
-def fetch_small(df: DataFrame, max_rows: int):
-    """A small result as a pandas frame; refuses results above ``max_rows`` rows."""
-    got = df.limit(max_rows + 1).toPandas()
-    if len(got) > max_rows:
-        raise ValueError(f"result exceeds {max_rows} rows; write it with Spark instead")
-    return got

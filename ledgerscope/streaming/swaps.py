@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.hexcodec import data_word_address, norm_address, topic0, topic_address
-from ledgerscope.operators.pools import protocol_constants
+from ledgerscope.functions.hexcodec import norm_address
+from ledgerscope.operators.pools import VERSIONS, created_pool_rows, swap_logs
 from ledgerscope.sources.tables import read_table
 from ledgerscope.streaming.sources import read_stream
 
@@ -27,28 +27,14 @@ SALT_BUCKETS = 16
 def pool_swaps(spark: SparkSession, data_dir: str, state_dir: str,
                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Run the tagger over all available logs and return every tagged swap so far."""
-    rows = protocol_constants(read_table(spark, data_dir, "protocols"))
+    protocols = read_table(spark, data_dir, "protocols")
     logs = read_stream(spark, data_dir, "logs")
     out_path = f"{state_dir}/output"
-    swap_topics = sorted({r["swap_topic"] for r in rows if r["swap_topic"] is not None})
-    if not rows or not swap_topics:
-        return spark.createDataFrame([], OUTPUT)
-    emitter, sig = norm_address("address"), topic0("topics")
-    match, word = None, None
-    for r in rows:
-        cond = (emitter == F.lit(r["factory"])) & (sig == F.lit(r["created_topic"]))
-        match = cond if match is None else (match | cond)
-        word = F.when(cond, F.lit(r["pool_word"])) if word is None else word.when(cond, F.lit(r["pool_word"]))
-    registry = (logs.where(match)
-                .select(data_word_address("data", word).alias("pool_address"),
-                        topic_address("topics", 1).alias("token0"),
-                        topic_address("topics", 2).alias("token1"))
-                .where(F.col("pool_address").isNotNull() & F.col("token0").isNotNull()
-                       & F.col("token1").isNotNull())
+    registry = (created_pool_rows(logs, protocols, VERSIONS).select("pool_address", "token0", "token1")
                 .dropDuplicates(["pool_address", "token0", "token1"])
                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
-    swaps = (logs.where(sig.isin(swap_topics))
-             .select(emitter.alias("pool_address"), "block_timestamp",
+    swaps = (swap_logs(logs, protocols)
+             .select(norm_address("address").alias("pool_address"), "block_timestamp",
                      F.col("transaction_hash").alias("tx_hash"),
                      F.pmod(F.xxhash64("transaction_hash", "log_index"), F.lit(salt_buckets))
                      .cast("int").alias("salt")))
