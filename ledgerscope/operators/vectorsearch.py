@@ -264,7 +264,7 @@ def vector_index(base: DataFrame, n_cells: int | None = None, seed: int = 42,
     """
     n = base.count()
     if n == 0:
-        raise ValueError("no base vectors to index")
+        return IvfIndex(np.zeros((1, EMBED_DIM)), base.select("address", "embed", F.lit(0).cast("long").alias("cell")))
     want = n_cells or max(1, int(round(math.sqrt(n))))
     distinct = distinct_at_least(base.select("embed"), want)
     k = max(1, min(want, distinct))

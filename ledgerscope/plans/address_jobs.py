@@ -156,3 +156,9 @@ def run_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_flagged_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged addresses ranked by distance z-score."""
     return alerts.flagged_address_alerts(address_alert_rows(job_context(spark, data_dir)))
+
+
+def run_filter_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard default view of address alerts: the 30 days ending at now, flagged or not."""
+    ctx = job_context(spark, data_dir)
+    return alerts.filter_address_alerts(address_alert_rows(ctx), ctx.now)

@@ -30,8 +30,9 @@ def index(ctx: JobContext) -> vectorsearch.IvfIndex:
     spark.createDataFrame(rows, "cell long, centroid array<double>").coalesce(1) \
         .write.mode("overwrite").parquet(ctx.path("vector_index", "centroids"))
     path = ctx.path("vector_index", "vectors")
-    idx.vectors.write.mode("overwrite").partitionBy("cell").parquet(path)
-    stored = spark.read.parquet(path).select("address", "embed", F.col("cell").cast("long"))
+    # Rows of a cell go to one task, or to a few for a large cell, so files follow the data's size.
+    idx.vectors.hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(path)
+    stored = spark.read.schema("address string, embed array<double>, cell long").parquet(path)
     return vectorsearch.IvfIndex(idx.centroids, stored)
 
 

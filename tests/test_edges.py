@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.operators import contracts, explanations, history, pools
+from ledgerscope.operators import alerts, contracts, explanations, history, pools, vectorsearch
 from ledgerscope.operators.models import BatchModel
 from ledgerscope.sources.schemas import SCHEMAS, TOKEN_EXPLANATIONS
 from ledgerscope.sources.sinks import write_csv
@@ -87,3 +87,19 @@ def test_history_rows_after_now_are_fresh_and_a_cut_off_first_write_is_repeated(
 def test_csv_keeps_space_and_quotes(spark, tmp_path):
     write_csv(spark.createDataFrame([(' say "hi" ',)], "text string"), str(tmp_path / "out"))
     assert next((tmp_path / "out").glob("part-*")).read_text() == 'text\n" say ""hi"" "\n'
+
+
+def test_address_alert_filters(spark):
+    rows = [("0xAb%", True, 4.0, NOW), ("0xab1", False, 1.0, NOW - 30 * DAY), ("0xcd2", None, None, NOW - 31 * DAY), ("0xcd3", None, None, NOW)]
+    frame = spark.createDataFrame(rows, "address string, is_anomaly boolean, dist_z double, updated_at timestamp")
+    kept = lambda **options: [r.address for r in alerts.filter_address_alerts(frame, NOW, **options).collect()]
+    assert kept() == ["0xAb%", "0xab1", "0xcd3"]
+    assert kept(search=" XAB ") == ["0xAb%", "0xab1"] and kept(search="%") == ["0xAb%"]
+    assert kept(flagged_only=True) == kept(min_dist_z=1.0) == ["0xAb%"] and kept(min_dist_z=4.0) == []
+
+
+def test_empty_vector_base(spark):
+    base = spark.createDataFrame([], "address string, embed array<double>")
+    index = vectorsearch.vector_index(base)
+    assert index.vectors.count() == 0 and vectorsearch.ivf_vector_search(index, base, 4).count() == 0
+    assert vectorsearch.ivf_recall(index, base, vectorsearch.vector_search(base)).count() == 1
