@@ -1,18 +1,16 @@
 """Daily counters kept up to date from tables read as streams.
 
-Each counter is a streaming aggregation whose state lives in the checkpoint folder. Every
-micro-batch writes the keys it changed, with their new totals, to
-``changes/batch_id=N``; a replayed batch overwrites its own folder, so a restart from the
-checkpoint neither loses nor double-counts rows. The current table is the newest total
-per key across the change folders, folded into a compacted table after each run. No
-watermark is set: late rows count on their own
-date however late they come, at the price of state that grows with the number of keys.
+Counts add up, so no totals are kept as state: every micro-batch writes the counts of its own
+rows to ``counts/batch_id=N``, and the current table is their sum. A replayed batch overwrites
+its own folder, so a restart from the checkpoint neither loses nor double-counts rows. Late rows
+count on their own date however late they come.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerscope.functions.hexcodec import norm_address, topic0
 from ledgerscope.functions.timewin import utc_day
@@ -20,78 +18,60 @@ from ledgerscope.streaming.sources import read_stream
 from ledgerscope.sources.sinks import read_if_exists
 
 
-def run_counter(agg: DataFrame, keys: list[str], values: list[str], state_dir: str) -> DataFrame:
-    """Drive the streaming aggregation ``agg`` over all available input, then return the
-    newest totals per key.
+def run_counter(rows: DataFrame, keys: list[Column], counts: list[Column], totals: list[Column],
+                state_dir: str) -> DataFrame:
+    """Count all available new rows, then return the totals per key over all batches.
 
-    The totals are folded into a compacted table tagged with the last batch id it covers
-    (``compacted/upto=N``, listed in ``compacted_manifest``); a later call reads that table
-    plus only the change folders of newer batches, so reads do not grow with the number
-    of micro-batches.
+    ``counts`` aggregates the rows of one batch, ``totals`` the counts of all batches.
     """
-    changes = f"{state_dir}/changes"
+    path = f"{state_dir}/counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        batch.groupBy(*keys).agg(*counts).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(publish)
+    query = (rows.writeStream.foreachBatch(publish)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    spark = agg.sparkSession
-    table = read_if_exists(spark, changes, agg.schema.add("batch_id", "long"))
+    fields = rows.groupBy(*keys).agg(*counts).schema.fields
+    table = read_if_exists(rows.sparkSession, path, T.StructType([*fields, T.StructField("batch_id", T.LongType())]))
     if table is None:
-        return spark.createDataFrame([], agg.schema)
-    manifest = read_if_exists(spark, f"{state_dir}/compacted_manifest", "upto long")
-    upto = manifest.agg(F.max("upto")).first()[0] if manifest is not None else None
-    if upto is not None:
-        base = (spark.read.parquet(f"{state_dir}/compacted/upto={upto}")
-                .withColumn("batch_id", F.lit(upto).cast("long")))
-        table = base.unionByName(table.where(F.col("batch_id") > upto))
-    last = table.agg(F.max("batch_id")).first()[0]
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    totals = table.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
-    if last is not None and last != upto:
-        totals.write.mode("overwrite").parquet(f"{state_dir}/compacted/upto={last}")
-        spark.createDataFrame([(int(last),)], "upto long").write.mode("append") \
-            .parquet(f"{state_dir}/compacted_manifest")
-        upto = last
-    if upto is None:
-        return totals
-    return spark.read.parquet(f"{state_dir}/compacted/upto={upto}").select(*keys, *values)
+        table = rows.sparkSession.createDataFrame([], T.StructType(fields))
+    return table.groupBy(*[f.name for f in fields[:len(keys)]]).agg(*totals)
 
 
 def token_daily_counts(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """txs and distinct non-NULL recipients per token and UTC day, kept by a stream.
 
-    State is kept per (token, day, recipient), so a hot token spreads over many state
-    partitions; the per-day totals are summed from the newest per-recipient counts.
+    Counts are kept per (token, day, recipient), so a hot token spreads over many tasks.
     """
-    s = read_stream(spark, data_dir, "token_transfers")
-    agg = (s.groupBy(norm_address("token_address").alias("token_address"),
-                     utc_day("block_timestamp").alias("d"),
-                     norm_address("to_address").alias("to_address"))
-           .agg(F.count(F.lit(1)).alias("c")))
-    per_recipient = run_counter(agg, ["token_address", "d", "to_address"], ["c"], state_dir)
+    keys = [norm_address("token_address").alias("token_address"), utc_day("block_timestamp").alias("d"),
+            norm_address("to_address").alias("to_address")]
+    per_recipient = run_counter(read_stream(spark, data_dir, "token_transfers"), keys,
+                                [F.count(F.lit(1)).alias("c")], [F.sum("c").alias("c")], state_dir)
     return (per_recipient.groupBy("token_address", "d")
             .agg(F.sum("c").cast("long").alias("txs"), F.count("to_address").alias("holders")))
 
 
 def address_activity(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Transactions, self-sends and summed value per sender and UTC day, kept by a stream."""
-    s = read_stream(spark, data_dir, "chain_transactions")
+    """Transactions, self-sends and summed value per sender and UTC day, kept by a stream.
+
+    ``value_sum`` is NULL without values, and when the sum exceeds 38 digits.
+    """
     frm, to = norm_address("from_address"), norm_address("to_address")
-    agg = (s.groupBy(frm.alias("address"), utc_day("block_timestamp").alias("d"))
-           .agg(F.count(F.lit(1)).alias("tx_count"),
-                F.count_if(F.coalesce(to == frm, F.lit(False))).alias("self_sends"),
-                F.try_sum("value").cast("decimal(38,0)").alias("value_sum")))
-    return run_counter(agg, ["address", "d"], ["tx_count", "self_sends", "value_sum"], state_dir)
+    counts = [F.count(F.lit(1)).alias("tx_count"),
+              F.count_if(F.coalesce(to == frm, F.lit(False))).alias("self_sends"),
+              F.try_sum("value").cast("decimal(38,0)").alias("value_sum"), F.count("value").alias("n_values")]
+    too_large = F.bool_or(F.col("value_sum").isNull() & (F.col("n_values") > 0))
+    totals = [F.sum("tx_count").alias("tx_count"), F.sum("self_sends").alias("self_sends"),
+              F.when(~too_large, F.try_sum("value_sum")).cast("decimal(38,0)").alias("value_sum")]
+    return run_counter(read_stream(spark, data_dir, "chain_transactions"),
+                       [frm.alias("address"), utc_day("block_timestamp").alias("d")], counts, totals, state_dir)
 
 
 def contract_event_counts(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Logs per contract, event signature and UTC day, kept by a stream."""
-    s = read_stream(spark, data_dir, "logs")
-    agg = (s.groupBy(norm_address("address").alias("address"), topic0("topics").alias("topic"),
-                     utc_day("block_timestamp").alias("d"))
-           .agg(F.count(F.lit(1)).alias("c")))
-    return run_counter(agg, ["address", "topic", "d"], ["c"], state_dir)
+    keys = [norm_address("address").alias("address"), topic0("topics").alias("topic"),
+            utc_day("block_timestamp").alias("d")]
+    return run_counter(read_stream(spark, data_dir, "logs"), keys, [F.count(F.lit(1)).alias("c")],
+                       [F.sum("c").alias("c")], state_dir)

@@ -1,11 +1,10 @@
 """Swap logs tagged with their pool's tokens as logs arrive.
 
-The pool registry is built from creation logs in the same log stream (distinct triples,
-kept in state) and joined to swap logs by a stream-stream join on (pool, salt bucket), so
-that the swaps of a busy pool are held in several state partitions. With no watermark, a swap
-that arrives before its pool's creation log is held in state and matched when the
-creation log comes, however late. Output goes to an append-only Parquet sink whose
-commit log makes each micro-batch land exactly once.
+Swaps and the pools found in creation logs are kept as tables with one folder per micro-batch,
+not as streaming state. A batch joins its own swaps to all pools known by then, and the earlier
+swaps only to pools that are new, so a swap that comes before its pool's creation log is tagged
+once that arrives, however late. A replayed batch reads earlier batches only and overwrites its
+own folders, so every swap is tagged exactly once.
 """
 
 from __future__ import annotations
@@ -15,33 +14,47 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.hexcodec import norm_address
 from ledgerscope.operators.pools import VERSIONS, created_pool_rows, swap_logs
+from ledgerscope.sources.sinks import read_if_exists
 from ledgerscope.sources.tables import read_table
 from ledgerscope.streaming.sources import read_stream
 
-OUTPUT = "pool_address string, block_timestamp timestamp, tx_hash string, token0 string, token1 string"
-# Swaps of one pool are spread over this many join-state buckets (a busy pool can carry a
-# large share of all swaps); each registry row, a handful per pool, is copied per bucket.
-SALT_BUCKETS = 16
+POOLS = "pool_address string, token0 string, token1 string"
+SWAPS = "pool_address string, block_timestamp timestamp, tx_hash string"
+OUTPUT = f"{SWAPS}, token0 string, token1 string"
 
 
-def pool_swaps(spark: SparkSession, data_dir: str, state_dir: str,
-               salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written so far below ``path``, with their ``batch_id``."""
+    schema = f"{schema}, batch_id long"
+    found = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def pool_swaps(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Run the tagger over all available logs and return every tagged swap so far."""
     protocols = read_table(spark, data_dir, "protocols")
-    logs = read_stream(spark, data_dir, "logs")
-    out_path = f"{state_dir}/output"
-    registry = (created_pool_rows(logs, protocols, VERSIONS).select("pool_address", "token0", "token1")
-                .dropDuplicates(["pool_address", "token0", "token1"])
-                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
-    swaps = (swap_logs(logs, protocols)
-             .select(norm_address("address").alias("pool_address"), "block_timestamp",
-                     F.col("transaction_hash").alias("tx_hash"),
-                     F.pmod(F.xxhash64("transaction_hash", "log_index"), F.lit(salt_buckets))
-                     .cast("int").alias("salt")))
-    tagged = swaps.join(registry, ["pool_address", "salt"]).select(
-        "pool_address", "block_timestamp", "tx_hash", "token0", "token1")
-    query = (tagged.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{state_dir}/checkpoint").option("path", out_path)
+
+    def tag(logs: DataFrame, batch_id: int) -> None:
+        def write(rows: DataFrame, name: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{state_dir}/{name}/batch_id={batch_id}")
+
+        def parts(name: str, schema: str) -> tuple[DataFrame, DataFrame]:
+            """The rows of earlier batches and those of this one."""
+            rows = batches(spark, f"{state_dir}/{name}", schema)
+            return (rows.where(F.col("batch_id") < batch_id).drop("batch_id"),
+                    rows.where(F.col("batch_id") == batch_id).drop("batch_id"))
+
+        created = created_pool_rows(logs, protocols, VERSIONS).select("pool_address", "token0", "token1")
+        write(created.subtract(parts("pools", POOLS)[0]), "pools")
+        write(swap_logs(logs, protocols).select(norm_address("address").alias("pool_address"), "block_timestamp",
+                                                F.col("transaction_hash").alias("tx_hash")), "swaps")
+        known_pools, new_pools = parts("pools", POOLS)
+        earlier_swaps, new_swaps = parts("swaps", SWAPS)
+        write(new_swaps.join(known_pools.union(new_pools), "pool_address")
+              .union(earlier_swaps.join(new_pools, "pool_address")), "output")
+
+    query = (read_stream(spark, data_dir, "logs").writeStream.foreachBatch(tag)
+             .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(OUTPUT).parquet(out_path)
+    return batches(spark, f"{state_dir}/output", OUTPUT).drop("batch_id")
