@@ -35,16 +35,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .drop("_mid", "_pid", "_local", "_off"))
 
 
-PREFIX_ROWS = 10_000
-
-
-def distinct_at_least(df: DataFrame, n: int, prefix_rows: int = PREFIX_ROWS) -> int:
-    """min(n, number of distinct rows of ``df``), without a full shuffle when possible.
-
-    A bounded prefix of the rows is checked first; only when it holds fewer than ``n``
-    distinct rows is the whole input deduplicated. Either way the answer is exact.
-    """
-    seen = df.limit(prefix_rows).distinct().limit(n).count()
-    if seen >= n:
-        return n
+def distinct_at_least(df: DataFrame, n: int) -> int:
+    """min(n, number of distinct rows of ``df``)."""
     return df.distinct().limit(n).count()

@@ -4,7 +4,7 @@ Every token's zero-filled daily series (at most ``days + 1`` points) is packed i
 row, so fitting is a ``mapInPandas`` over many short series per Arrow batch, with no
 grouping of raw rows. Model choice follows Hyndman and Khandakar (2008): the differencing
 order d in {0, 1} comes from a KPSS level-stationarity test, then p <= 2 and q <= 1 are
-chosen by AICc, with coefficients estimated by the Hannan and Rissanen (1982) two-step
+chosen by AICc over the same points for all orders, with coefficients estimated by the Hannan and Rissanen (1982) two-step
 regression. Non-stationary or non-invertible fits are skipped. Prediction intervals use
 the model's psi weights, so their width never shrinks with the horizon.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON = 7
-CONFIDENCE_Z = {0.8: 1.2815515655446004, 0.9: 1.6448536269514722, 0.95: 1.959963984540054}
 KPSS_CRITICAL_5PCT = 0.463
 MAX_P, MAX_Q = 2, 1
 
@@ -84,12 +84,14 @@ def _residuals(z: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray, start: i
 
 
 def _fit_arma(z: np.ndarray, p: int, q: int):
-    """Hannan-Rissanen estimate of ARMA(p, q) with a constant; None if not estimable."""
+    """Hannan-Rissanen estimate of ARMA(p, q) with a constant; None if not estimable.
+
+    The AICc covers the points that every order can predict, so that orders compare.
+    """
     n = len(z)
     e = np.zeros(n)
-    m = 0
+    m = min(3, max(1, n // 3))
     if q > 0:
-        m = min(3, max(1, n // 3))
         if n - m < m + 2:
             return None
         x = np.column_stack([np.ones(n - m)] + [z[m - i:n - i] for i in range(1, m + 1)])
@@ -97,8 +99,9 @@ def _fit_arma(z: np.ndarray, p: int, q: int):
         e[m:] = z[m:] - x @ beta
     start = max(p, q + m if q else 0)
     rows = n - start
+    compared = n - max(MAX_P, MAX_Q + m)
     k = 1 + p + q
-    if rows - k - 2 <= 0:
+    if compared - k - 2 <= 0:
         return None
     cols = [np.ones(rows)] + [z[start - i:n - i] for i in range(1, p + 1)] \
         + [e[start - j:n - j] for j in range(1, q + 1)]
@@ -108,7 +111,8 @@ def _fit_arma(z: np.ndarray, p: int, q: int):
         return None
     r = _residuals(z, c, ar, ma, start)
     sse = float(r[start:] @ r[start:])
-    aicc = rows * np.log(max(sse, 1e-12) / rows) + 2 * (k + 1) + 2 * (k + 1) * (k + 2) / (rows - k - 2)
+    error = float(r[-compared:] @ r[-compared:]) / compared
+    aicc = compared * np.log(max(error, 1e-12)) + 2 * (k + 1) + 2 * (k + 1) * (k + 2) / (compared - k - 2)
     return aicc, c, ar, ma, r, sse / max(rows - k, 1)
 
 
@@ -191,7 +195,7 @@ def token_forecast(params: DataFrame, horizon: int = HORIZON, confidence: float
     forecast_timestamp is midnight UTC of last_day + h. With fewer than three points the
     last value repeats and both bounds are NULL.
     """
-    z_score = CONFIDENCE_Z[confidence]
+    z_score = NormalDist().inv_cdf((1 + confidence) / 2)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.ranking import distinct_at_least
@@ -58,20 +58,13 @@ def _unit_rows(vectors: pd.Series) -> np.ndarray:
     return m / norms
 
 
-def _chunk_topk(q, qnames, b, names, name_rank, top_k, exclude_self):
+def _chunk_topk(q, qnames, b, names, name_rank, top_k):
     dist = np.round(1.0 - q @ b.T, DIST_DECIMALS)
-    if exclude_self:
-        dist[qnames[:, None] == names[None, :]] = np.inf
     k = min(top_k, dist.shape[1])
     kth = np.partition(dist, k - 1, axis=1)[:, k - 1]
     out_q, out_n, out_d = [], [], []
     for i in range(dist.shape[0]):
-        if np.isfinite(kth[i]):
-            cand = np.nonzero(dist[i] <= kth[i])[0]
-        else:
-            cand = np.nonzero(np.isfinite(dist[i]))[0]
-        if cand.size == 0:
-            continue
+        cand = np.nonzero(dist[i] <= kth[i])[0]
         order = cand[np.lexsort((name_rank[cand], dist[i, cand]))][:k]
         out_q.extend([qnames[i]] * len(order))
         out_n.extend(names[order])
@@ -79,10 +72,11 @@ def _chunk_topk(q, qnames, b, names, name_rank, top_k, exclude_self):
     return out_q, out_n, out_d
 
 
-def _tile_topk(top_k: int, exclude_self: bool, chunk_rows: int = CHUNK_ROWS):
+def _tile_topk(top_k: int, chunk_rows: int = CHUNK_ROWS):
     def topk(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or bdf.empty:
-            return pd.DataFrame({"address": [], "neighbor_address": [], "distance": []})
+            # A tile may be empty. Text columns need a text type even without rows.
+            return pd.DataFrame({"address": [], "neighbor_address": [], "distance": []}, dtype=object)
         b = _unit_rows(bdf["nembed"])
         names = bdf["neighbor_address"].to_numpy(dtype=object)
         name_rank = np.empty(len(names), dtype=np.int64)
@@ -91,8 +85,7 @@ def _tile_topk(top_k: int, exclude_self: bool, chunk_rows: int = CHUNK_ROWS):
         out_q, out_n, out_d = [], [], []
         for start in range(0, len(qdf), chunk_rows):
             q = _unit_rows(qdf["embed"].iloc[start:start + chunk_rows])
-            cq, cn, cd = _chunk_topk(q, qnames_all[start:start + chunk_rows], b, names, name_rank,
-                                     top_k, exclude_self)
+            cq, cn, cd = _chunk_topk(q, qnames_all[start:start + chunk_rows], b, names, name_rank, top_k)
             out_q += cq
             out_n += cn
             out_d += cd
@@ -108,8 +101,7 @@ def _cell_counts(df: DataFrame) -> dict[int, int]:
 
 
 def tiled_search(queries: DataFrame, base: DataFrame, top_k: int = TOP_K,
-                 exclude_self: bool = False, tile_rows: int = TILE_ROWS,
-                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                 tile_rows: int = TILE_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Top-k base rows per query within shared cells.
 
     ``queries``: address, embed, cell (a query probing several cells has one row per cell).
@@ -141,71 +133,44 @@ def tiled_search(queries: DataFrame, base: DataFrame, top_k: int = TOP_K,
                  "address", "embed")
     keys = ["cell", "sub", "qblk"]
     hits = (q.groupBy(*keys).cogroup(b.groupBy(*keys))
-            .applyInPandas(_tile_topk(top_k, exclude_self, chunk_rows), SEARCH_SCHEMA))
+            .applyInPandas(_tile_topk(top_k, chunk_rows), SEARCH_SCHEMA))
     w = Window.partitionBy("address").orderBy(F.col("distance").asc(),
                                               F.col("neighbor_address").asc())
     return (hits.withColumn("rank", F.row_number().over(w).cast("long"))
             .where(F.col("rank") <= top_k))
 
 
-# Query sets up to this size (4,096 x 768 doubles = 24 MiB) are broadcast to the base
-# partitions instead of tiling, so the base is scanned in place and never shuffled.
-BROADCAST_QUERIES = 4096
-
-
-def broadcast_search(base: DataFrame, queries: DataFrame, top_k: int = TOP_K,
-                     exclude_self: bool = False, chunk_rows: int = CHUNK_ROWS,
-                     max_queries: int = BROADCAST_QUERIES) -> DataFrame:
-    """Top-k per query for a small query set: queries go to every task with the base.
-
-    Each Arrow batch of base rows keeps its own top-k per query; a per-query top-k merges
-    them. Refuses more than ``max_queries`` queries.
-    """
-    rows = queries.select("address", "embed").limit(max_queries + 1).collect()
-    if len(rows) > max_queries:
-        raise ValueError(f"more than {max_queries} queries; use tiled_search")
-    spark = base.sparkSession
-    if not rows:
-        return spark.createDataFrame([], SEARCH_SCHEMA + ", rank long")
-    qnames = np.array([r["address"] for r in rows], dtype=object)
-    bc = spark.sparkContext.broadcast((qnames, _unit_rows([r["embed"] for r in rows])))
-
-    def scan(batches):
-        names_q, q = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            b = _unit_rows(pdf["nembed"])
-            names = pdf["neighbor_address"].to_numpy(dtype=object)
-            name_rank = np.empty(len(names), dtype=np.int64)
-            name_rank[np.argsort(names, kind="stable")] = np.arange(len(names))
-            out_q, out_n, out_d = [], [], []
-            for start in range(0, len(names_q), chunk_rows):
-                cq, cn, cd = _chunk_topk(q[start:start + chunk_rows], names_q[start:start + chunk_rows],
-                                         b, names, name_rank, top_k, exclude_self)
-                out_q += cq
-                out_n += cn
-                out_d += cd
-            yield pd.DataFrame({"address": out_q, "neighbor_address": out_n,
-                                "distance": np.asarray(out_d, dtype=np.float64)})
-
-    hits = (base.select(F.col("address").alias("neighbor_address"), F.col("embed").alias("nembed"))
-            .mapInPandas(scan, SEARCH_SCHEMA))
-    w = Window.partitionBy("address").orderBy(F.col("distance").asc(),
-                                              F.col("neighbor_address").asc())
-    return (hits.withColumn("rank", F.row_number().over(w).cast("long"))
-            .where(F.col("rank") <= top_k))
+def _vector_key() -> Column:
+    """128 hash bits of ``embed``: equal vectors have equal keys."""
+    return F.concat(F.hex(F.xxhash64("embed")), F.lit("-"), F.hex(F.xxhash64(F.lit(1), "embed"))).alias("vector")
 
 
 def vector_search(base: DataFrame, queries: DataFrame | None = None, top_k: int = TOP_K,
                   exclude_self: bool = False, tile_rows: int = TILE_ROWS,
                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Exact search: the ``top_k`` nearest base rows per query (itself included unless
-    ``exclude_self``). Both inputs hold address and embed (see ``base_vectors``)."""
-    queries = base if queries is None else queries
+    ``exclude_self``). Both inputs hold address and embed (see ``base_vectors``).
+
+    Only distinct vectors are compared. Equal queries share their neighbours, and of equal
+    base vectors just the lowest addresses can be among them, so a vector that very many
+    contracts have in common costs as much as any other. A query's own row takes one of
+    ``top_k + 1`` places at most and is dropped afterwards.
+    """
+    wanted = top_k + int(exclude_self)
     one = F.lit(0).cast("long").alias("cell")
-    return tiled_search(queries.select("address", "embed", one), base.select("address", "embed", one),
-                        top_k, exclude_self, tile_rows, chunk_rows)
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("address"))
+    lowest = (base.select("address", "embed", _vector_key()).withColumn("place", place)
+              .where(F.col("place") <= wanted).select("address", "embed", one))
+    asked = (base if queries is None else queries).select("address", "embed", _vector_key())
+    distinct = asked.groupBy("vector").agg(F.first("embed").alias("embed"))
+    hits = tiled_search(distinct.select(F.col("vector").alias("address"), "embed", one), lowest, wanted,
+                        tile_rows, chunk_rows).withColumnRenamed("address", "vector")
+    found = asked.select("address", "vector").join(hits, "vector").drop("vector")
+    if not exclude_self:
+        return found
+    order = Window.partitionBy("address").orderBy("rank")
+    return (found.where("address != neighbor_address").withColumn("rank", F.row_number().over(order).cast("long"))
+            .where(F.col("rank") <= top_k))
 
 
 @dataclass
@@ -281,11 +246,10 @@ def vector_index(base: DataFrame, n_cells: int | None = None, seed: int = 42,
 
 
 def ivf_vector_search(index: IvfIndex, queries: DataFrame, n_probe: int, top_k: int = TOP_K,
-                      exclude_self: bool = False, tile_rows: int = TILE_ROWS) -> DataFrame:
+                      tile_rows: int = TILE_ROWS) -> DataFrame:
     """Approximate search: exact search restricted to the ``n_probe`` most similar cells."""
     probed = assign_cells(queries, index.centroids, n_probe)
-    return tiled_search(probed, index.vectors.select("address", "embed", "cell"), top_k,
-                        exclude_self, tile_rows)
+    return tiled_search(probed, index.vectors.select("address", "embed", "cell"), top_k, tile_rows)
 
 
 def probe_counts(n_cells: int) -> list[int]:
@@ -299,35 +263,35 @@ def probe_counts(n_cells: int) -> list[int]:
 
 
 def ivf_recall(index: IvfIndex, queries: DataFrame, exact: DataFrame, top_k: int = TOP_K) -> DataFrame:
-    """Mean share of the exact top-k that the index search finds, per probe count."""
-    spark = queries.sparkSession
-    truth = exact.select("address", "neighbor_address", F.lit(1).alias("hit"))
-    parts = []
-    for p in probe_counts(index.n_cells):
-        found = ivf_vector_search(index, queries, p, top_k).select("address", "neighbor_address")
-        per_query = (queries.select("address")
-                     .join(found.join(truth, ["address", "neighbor_address"])
-                           .groupBy("address").agg(F.count(F.lit(1)).alias("hits")),
-                           "address", "left")
-                     .select((F.coalesce(F.col("hits"), F.lit(0)) / F.lit(float(top_k))).alias("r")))
-        parts.append(per_query.agg(F.avg("r").alias("recall"))
-                     .select(F.lit(p).cast("long").alias("n_probe"), "recall"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out if parts else spark.createDataFrame([], "n_probe long, recall double")
+    """Mean share of the exact top-k that the index search finds, per probe count.
+
+    An exact neighbour is found with ``p`` probes exactly when its cell is among the query's
+    ``p`` most similar ones, so one pass over the exact result gives all probe counts.
+    """
+    centroids = queries.sparkSession.sparkContext.broadcast(index.centroids)
+    cells = index.vectors.select(F.col("address").alias("neighbor_address"), "cell")
+    found_in = exact.join(cells, "neighbor_address").groupBy("address").agg(F.collect_list("cell").alias("cells"))
+
+    def probes_needed(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), CHUNK_ROWS):
+                part = pdf.iloc[start:start + CHUNK_ROWS]
+                ranked = _ranked_cells(part["embed"].to_numpy(), centroids.value, len(centroids.value))
+                place = np.argsort(ranked, axis=1)
+                yield pd.DataFrame({"probes": np.concatenate([p[c] + 1 for p, c in zip(place, part["cells"])])})
+
+    needed = queries.join(found_in, "address").select("embed", "cells").mapInPandas(probes_needed, "probes long")
+    asked = F.lit(float(top_k * queries.count()))
+    recalls = [F.struct(F.lit(p).cast("long").alias("n_probe"),
+                        F.try_divide(F.count_if(F.col("probes") <= p), asked).alias("recall"))
+               for p in probe_counts(index.n_cells)]
+    return needed.agg(F.array(*recalls).alias("recalls")).select(F.inline("recalls"))
 
 
 def similar_contracts(base: DataFrame, query_limit: int | None = 1000, top_k: int = TOP_K,
                       tile_rows: int = TILE_ROWS) -> DataFrame:
     """The ``top_k`` most similar other contracts for the ``query_limit`` lowest addresses
     (every address when ``query_limit`` is None)."""
-    if query_limit is None:
-        hits = vector_search(base, None, top_k, exclude_self=True, tile_rows=tile_rows)
-    else:
-        queries = base.orderBy("address").limit(query_limit)
-        if query_limit <= BROADCAST_QUERIES:
-            hits = broadcast_search(base, queries, top_k, exclude_self=True)
-        else:
-            hits = vector_search(base, queries, top_k, exclude_self=True, tile_rows=tile_rows)
+    queries = None if query_limit is None else base.orderBy("address").limit(query_limit)
+    hits = vector_search(base, queries, top_k, exclude_self=True, tile_rows=tile_rows)
     return hits.select("address", "neighbor_address", "distance")

@@ -22,10 +22,13 @@ def base(ctx: JobContext) -> DataFrame:
     return vectorsearch.base_vectors(ctx.inputs.embeddings)
 
 
-def index(ctx: JobContext) -> vectorsearch.IvfIndex:
-    """Build the cell index and write its centroid table and cell-partitioned vectors."""
+def index(ctx: JobContext, vectors: DataFrame | None = None) -> vectorsearch.IvfIndex:
+    """Build the cell index and write its centroid table and cell-partitioned vectors.
+
+    ``vectors`` are the base vectors to index; those of the input tables by default.
+    """
     spark = ctx.spark
-    idx = vectorsearch.vector_index(base(ctx))
+    idx = vectorsearch.vector_index(base(ctx) if vectors is None else vectors)
     rows = [(i, [float(v) for v in c]) for i, c in enumerate(idx.centroids)]
     spark.createDataFrame(rows, "cell long, centroid array<double>").coalesce(1) \
         .write.mode("overwrite").parquet(ctx.path("vector_index", "centroids"))

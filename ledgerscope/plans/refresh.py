@@ -90,7 +90,10 @@ def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None =
         overwrite_snapshot(contracts.contract_embedding(fps, embedder), path("contract_embedding"),
                            cluster_by="address")
     step("contract_embedding", embedding)
-    step("vector_index", lambda: contract_jobs.index(sub))
+
+    def own_vectors() -> DataFrame:
+        return vectorsearch.base_vectors(spark.read.parquet(path("contract_embedding")))
+    step("vector_index", lambda: contract_jobs.index(sub, own_vectors()))
 
     def explanations():
         feats = spark.read.parquet(path("token_features")).drop("updated_at_date")
@@ -108,8 +111,7 @@ def run_refresh(ctx: JobContext, root: str = "refresh", stop_after: str | None =
                 alerts.address_alerts(afeats, spark.read.parquet(path("address_anomalies"))),
                 path("address_alerts")),
             "similar_contracts": overwrite_snapshot(
-                vectorsearch.similar_contracts(vectorsearch.base_vectors(inp.embeddings)),
-                path("similar_contracts")),
+                vectorsearch.similar_contracts(own_vectors()), path("similar_contracts")),
         }
         # The three deliverables are also queryable by name in this session.
         for name, table in published.items():

@@ -4,12 +4,14 @@ Every window ends at ``as_of`` (a UTC date) and generated rows are stamped with
 (a UTC timestamp), instead of the wall clock, so a run can be repeated exactly. Both come
 from the session settings ``ledgerscope.as_of`` (YYYY-MM-DD) and ``ledgerscope.now``
 (ISO timestamp, UTC when no zone is given); ``now`` defaults to midnight after ``as_of``.
-Without a setting, the run date is the close of the chain data's reporting period.
+Without a setting, the run date is that of the environment variable ``LEDGERSCOPE_AS_OF``,
+or else today's UTC date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -18,9 +20,7 @@ from ledgerscope.functions.timewin import as_date, as_timestamp
 
 AS_OF_CONF = "ledgerscope.as_of"
 NOW_CONF = "ledgerscope.now"
-
-# Close of the reporting period of the chain tables: 2026-11-01 to 2026-12-31 (UTC).
-DEFAULT_AS_OF = dt.date(2026, 12, 31)
+AS_OF_VARIABLE = "LEDGERSCOPE_AS_OF"
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,8 @@ class RunSettings:
 
 def run_settings(spark: SparkSession, as_of: dt.date | str | None = None,
                  now: dt.datetime | str | None = None) -> RunSettings:
-    """Explicit arguments first, then session settings, then the defaults."""
-    day = as_of or spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+    """Explicit arguments first, then session settings, then the environment, then today."""
+    day = (as_of or spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
+           or dt.datetime.now(dt.timezone.utc).date())
     stamp = now or spark.conf.get(NOW_CONF, None)
     return RunSettings.of(day, stamp)

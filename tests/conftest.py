@@ -3,7 +3,9 @@ import tempfile
 
 import pytest
 
+from ledgerscope.plans.settings import AS_OF_VARIABLE
 from ledgerscope.session import build_session
+from tests.oracle import AS_OF
 
 
 def data_root() -> str:
@@ -13,6 +15,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ[AS_OF_VARIABLE] = AS_OF
     session = build_session("local[*]", app_name="ledgerscope-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -12,7 +12,10 @@ import numpy as np
 import pandas as pd
 
 from ledgerscope.operators.sqltext import render
-from ledgerscope.plans.settings import RunSettings, DEFAULT_AS_OF
+from ledgerscope.plans.settings import RunSettings
+
+# The last day of the test tables.
+AS_OF = "2026-12-31"
 
 TABLES = ["chain_transactions", "traces", "logs", "token_transfers", "lp_events",
           "contract_embedding", "token_explanations", "protocols"]
@@ -28,7 +31,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(data_dir: str, sql: str, settings: RunSettings | None = None) -> pd.DataFrame:
-    s = settings or RunSettings.of(DEFAULT_AS_OF)
+    s = settings or RunSettings.of(AS_OF)
     return duck(data_dir).sql(render(sql, s.as_of, s.now)).to_arrow_table().to_pandas()
 
 

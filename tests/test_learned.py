@@ -70,6 +70,18 @@ def test_interval_coverage_near_eighty_percent():
     assert 0.65 <= hits / total <= 0.92
 
 
+def test_orders_do_not_depend_on_the_unit():
+    rng = np.random.default_rng(2)
+    orders = []
+    for _ in range(200):
+        y = rng.normal(0, 1, size=31)
+        models = [forecast.fit_series(100 + scale * y) for scale in (0.1, 1.0, 1000.0)]
+        found = {(m["p"], m["d"], m["q"]) for m in models}
+        assert len(found) == 1
+        orders.append(found.pop())
+    assert orders.count((0, 0, 0)) > 100
+
+
 def test_interval_width_never_shrinks():
     rng = np.random.default_rng(5)
     for _ in range(50):
@@ -95,8 +107,33 @@ def test_small_tiles_match_one_tile(spark, sf001):
     one = {tuple(r) for r in vectorsearch.vector_search(base).collect()}
     many = {tuple(r) for r in vectorsearch.vector_search(base, tile_rows=3).collect()}
     chunked = {tuple(r) for r in vectorsearch.vector_search(base, tile_rows=7, chunk_rows=2).collect()}
-    broadcast = {tuple(r) for r in vectorsearch.broadcast_search(base, base, chunk_rows=3).collect()}
-    assert one == many == chunked == broadcast
+    assert one == many == chunked
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_search_with_many_equal_vectors_equals_brute_force(spark, exclude_self):
+    rng = np.random.default_rng(3)
+    distinct = rng.normal(size=(6, 4))
+    # Half of all contracts share one vector; the others have a few each.
+    vectors = {f"0x{i:02d}": distinct[0 if i % 2 else i % 6] for i in range(40)}
+    base = spark.createDataFrame([(a, v.tolist()) for a, v in vectors.items()], "address string, embed array<double>")
+    unit = {a: v / np.linalg.norm(v) for a, v in vectors.items()}
+    expected = set()
+    for a, u in unit.items():
+        near = sorted((round(1 - float(u @ v), 9), b) for b, v in unit.items() if b != a or not exclude_self)
+        expected |= {(a, b, rank) for rank, (_, b) in enumerate(near[:5], 1)}
+    found = vectorsearch.vector_search(base, exclude_self=exclude_self, tile_rows=7).collect()
+    assert {(r.address, r.neighbor_address, r["rank"]) for r in found} == expected and len(found) == 200
+
+
+def test_recall_equals_measured_recall(spark, sf001):
+    base = vectorsearch.base_vectors(job_context(spark, sf001).inputs.embeddings)
+    idx = vectorsearch.vector_index(base, n_cells=5)
+    exact = vectorsearch.vector_search(base)
+    truth = {(r.address, r.neighbor_address) for r in exact.collect()}
+    for row in vectorsearch.ivf_recall(idx, base, exact).collect():
+        found = {(r.address, r.neighbor_address) for r in vectorsearch.ivf_vector_search(idx, base, row.n_probe).collect()}
+        assert row.recall == pytest.approx(len(found & truth) / (5 * base.count()))
 
 
 def test_explanations_cap_and_rerun(spark, tmp_path):

@@ -1,14 +1,15 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.hexcodec import data_word_address, topic_address
 from ledgerscope.functions.sampling import md5_prefix_number
 from ledgerscope.functions.timewin import window_bounds
-from ledgerscope.plans.settings import AS_OF_CONF, NOW_CONF, RunSettings, run_settings
+from ledgerscope.plans.settings import AS_OF_CONF, AS_OF_VARIABLE, NOW_CONF, RunSettings, run_settings
 
 
-def test_settings_from_session(spark):
+def test_settings_from_session(spark, monkeypatch):
     spark.conf.set(AS_OF_CONF, "2024-01-30")
     spark.conf.set(NOW_CONF, "2024-01-31T06:00:00")
     try:
@@ -18,6 +19,9 @@ def test_settings_from_session(spark):
     finally:
         spark.conf.unset(AS_OF_CONF)
         spark.conf.unset(NOW_CONF)
+    assert run_settings(spark).as_of == dt.date.fromisoformat(os.environ[AS_OF_VARIABLE])
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    assert abs(run_settings(spark).as_of - dt.datetime.now(dt.timezone.utc).date()) <= dt.timedelta(days=1)
     assert RunSettings.of("2024-01-30").now == dt.datetime(2024, 1, 31, tzinfo=dt.timezone.utc)
 
 
