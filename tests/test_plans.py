@@ -51,7 +51,8 @@ def test_vector_search_has_no_pair_rows(spark, sf001):
     assert "BroadcastNestedLoopJoin" not in text
 
 
-def test_bounded_queries_scan_the_base_in_place(spark, sf001):
+def test_search_limits_equal_vectors_before_their_shuffle(spark, sf001):
     base = vectorsearch.base_vectors(job_context(spark, sf001).inputs.embeddings)
-    text = plan_text(vectorsearch.similar_contracts(base, query_limit=50))
-    assert "MapInPandas" in text and "FlatMapCoGroupsInPandas" not in text
+    for limit in (50, None):
+        text = plan_text(vectorsearch.similar_contracts(base, query_limit=limit))
+        assert "WindowGroupLimit" in text and "FlatMapCoGroupsInPandas" in text
