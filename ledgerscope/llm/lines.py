@@ -5,9 +5,9 @@ with tokens that hold digits taken as variable fields. In each leaf the most fre
 a line that agrees with one of them in at least `SIMILAR` of its tokens belongs to its template, and
 the tokens in which they differ are variable too. Other lines are templates of their own.
 
-A template is boilerplate if it stands in MIN_TEXTS different texts at least, and mostly between
-different neighbours. Copied documents repeat their neighbouring lines as well, so their lines stay
-and the copies can be found as wholes.
+A template is boilerplate if it stands in MIN_TEXTS different texts at least whose other lines mostly
+occur nowhere else. Copied documents share most of their lines, so they don't count, and the copies
+can be found as wholes.
 
 Defined cases: a null text has no lines and stays null. Blank lines are never dropped. Repeated rows
 count as one text, and all lose the same lines. `n_lines` counts blank lines, and an empty text is
@@ -27,8 +27,6 @@ LEADING_TOKENS = 3
 LEADERS = 8
 SIMILAR = 0.8
 MIN_TEXTS = 5
-#: The least share of different neighbourhoods among the texts with a template.
-MIXED = 0.5
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
@@ -42,12 +40,10 @@ def pattern(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with its pattern, its leaf, its tokens as small hashes, and its neighbours' hash."""
-    lines = let(F.split("text", "\n"), lambda lines: F.transform(lines, lambda x, i: F.struct(
-        x.alias("line"), F.xxhash64(F.get(lines, i - 1), F.get(lines, i + 1)).alias("neighbours"))))
-    each = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.explode(lines).alias("x"))
-    split = each.where(F.col("x.line").rlike(r"\S")).select("text_key", "x.neighbours", tokens(F.col("x.line")).alias("tokens"))
-    return split.select("text_key", "neighbours", F.xxhash64("tokens").alias("pattern"),
+    """One row per line with its pattern, its leaf and its tokens as small hashes."""
+    each = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.explode(F.split("text", "\n")).alias("line"))
+    split = each.where(F.col("line").rlike(r"\S")).select("text_key", tokens(F.col("line")).alias("tokens"))
+    return split.select("text_key", F.xxhash64("tokens").alias("pattern"),
                         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
                         F.transform("tokens", lambda t: F.xxhash64(t).bitwiseAND(127).cast("byte")).alias("signs"))
 
@@ -67,17 +63,17 @@ def templates(lines: DataFrame) -> DataFrame:
 
 def recurring_patterns(lines: DataFrame) -> DataFrame:
     """The patterns of all templates that are boilerplate."""
-    # A template lies in one leaf, so leaves with fewer lines than it needs can't hold one.
-    busy = lines.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= MIN_TEXTS).select("leaf")
-    lines = settled(lines.join(busy, "leaf"), "busy-lines")
-    patterns = lines.select("pattern").distinct().join(templates(lines), "pattern", "left").select(
-        "pattern", F.coalesce("template", "pattern").alias("template"))
-    texts = (lines.select("pattern", "text_key", "neighbours").distinct().join(patterns, "pattern")
-             .groupBy("template", "text_key").agg(F.min("neighbours").alias("neighbours")))
-    places = texts.groupBy("template", "neighbours").agg(F.count("*").alias("texts"))
-    boilerplate = (places.groupBy("template").agg(F.sum("texts").alias("texts"), F.count("*").alias("places"))
-                   .where((F.col("texts") >= MIN_TEXTS) & (F.col("places") >= MIXED * F.col("texts"))))
-    return patterns.join(boilerplate, "template", "left_semi").select("pattern")
+    held = settled(lines.select("text_key", "pattern").distinct().join(templates(lines), "pattern", "left")
+                   .select("text_key", "pattern", F.coalesce("template", "pattern").alias("template")), "held-templates")
+    shared = held.groupBy("template").agg(F.count_distinct("text_key").alias("texts")).where("texts > 1")
+    recurring = settled(held.join(shared, "template").select("text_key", "pattern", "template", "texts"), "recurring-templates")
+    n_lines = held.groupBy("text_key").agg(F.count_distinct("pattern").alias("n"))
+    n_recurring = recurring.groupBy("text_key").agg(F.count_distinct("pattern").alias("n_recurring"))
+    # Besides the recurring line in question, a text has n - 1 others.
+    own = n_lines.join(n_recurring, "text_key").where(2 * (F.col("n") - F.col("n_recurring")) > F.col("n") - 1).select("text_key")
+    boilerplate = (recurring.where(F.col("texts") >= MIN_TEXTS).join(own, "text_key", "left_semi").groupBy("template")
+                   .agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= MIN_TEXTS))
+    return recurring.join(boilerplate, "template", "left_semi").select("pattern").distinct()
 
 
 def marked(docs: DataFrame) -> DataFrame:

@@ -137,6 +137,17 @@ def test_recurring_lines(spark, nothing):
     assert without_recurring_lines(nothing).columns == nothing.columns and recurring_line_report(nothing).count() == 0
 
 
+def test_recurring_blocks_of_lines(spark):
+    """All lines of a longer footer go, also if many near copies hold it; the copies' own lines stay."""
+    footer = [prose(i, 6) for i in (80, 81, 82)]
+    own = [[prose(100 + 9 * i + j, 12) for j in range(5)] for i in range(6)]
+    story = [prose(i, 12) for i in range(200, 208)]
+    copies = [[*story[:i], prose(300 + i, 12), *story[i + 1:]] for i in range(8)]
+    rows = spark.createDataFrame([(i, "\n".join(x + footer)) for i, x in enumerate(own + copies)], "doc_id long, text string")
+    got = {r.doc_id: r.kept_text for r in recurring_line_report(rows).collect()}
+    assert got == {i: "\n".join(x) for i, x in enumerate(own + copies)}
+
+
 def test_quality(spark, docs, nothing):
     rows = [(i, prose(i, 60) if i % 3 else " ".join(w.upper() + "!!" for w in prose(i, 60).split())) for i in range(240)]
     frame = spark.createDataFrame([*rows, (999, None)], "doc_id long, text string")
