@@ -40,19 +40,24 @@ def pattern(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with its pattern, its leaf and its tokens as small hashes."""
+    """One row per line with its pattern and its leaf."""
     each = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.explode(F.split("text", "\n")).alias("line"))
-    split = each.where(F.col("line").rlike(r"\S")).select("text_key", tokens(F.col("line")).alias("tokens"))
-    return split.select("text_key", F.xxhash64("tokens").alias("pattern"),
-                        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-                        F.transform("tokens", lambda t: F.xxhash64(t).bitwiseAND(127).cast("byte")).alias("signs"))
+    split = each.where(F.col("line").rlike(r"\S")).select("text_key", "line", tokens(F.col("line")).alias("tokens"))
+    return split.select("text_key", "line", F.xxhash64("tokens").alias("pattern"),
+                        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"))
+
+
+def crowded_patterns(lines: DataFrame) -> DataFrame:
+    """The patterns that share their leaf with others, with their number of lines and a hash of each token."""
+    patterns = lines.groupBy("leaf", "pattern").agg(F.count("*").alias("n"))
+    shared = patterns.groupBy("leaf").agg(F.count("*").alias("patterns")).where("patterns > 1").select("leaf")
+    return (lines.join(shared, "leaf", "left_semi").groupBy("leaf", "pattern").agg(F.count("*").alias("n"), F.first("line").alias("line"))
+            .select("leaf", "pattern", "n", F.transform(tokens(F.col("line")), lambda t: F.xxhash64(t)).alias("signs")))
 
 
 def templates(lines: DataFrame) -> DataFrame:
     """pattern -> template, for the patterns that share their leaf with others and follow a leader."""
-    patterns = lines.groupBy("leaf", "pattern").agg(F.first("signs").alias("signs"), F.count("*").alias("n"))
-    shared = patterns.groupBy("leaf").agg(F.count("*").alias("patterns")).where("patterns > 1").select("leaf")
-    crowded = patterns.join(shared, "leaf")
+    crowded = settled(crowded_patterns(lines), "crowded-patterns")
     rank = F.row_number().over(Window.partitionBy("leaf").orderBy(F.desc("n"), "pattern"))
     leaders = crowded.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select(
         "leaf", "rank", F.col("pattern").alias("template"), F.col("signs").alias("leading"))

@@ -148,6 +148,17 @@ def test_recurring_blocks_of_lines(spark):
     assert got == {i: "\n".join(x) for i, x in enumerate(own + copies)}
 
 
+def word(i: int) -> str:
+    return "".join("abcdefghij"[int(d)] for d in str(i))
+
+
+def test_unrelated_lines_of_a_leaf(spark):
+    """Lines that only begin alike stay, however many there are."""
+    texts = [f"We all know {word(i)} {word(i + 5000)}\n{prose(i, 9)}\n{prose(i + 5000, 9)}" for i in range(1000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert recurring_line_report(rows).where("n_dropped > 0").count() == 0
+
+
 def test_quality(spark, docs, nothing):
     rows = [(i, prose(i, 60) if i % 3 else " ".join(w.upper() + "!!" for w in prose(i, 60).split())) for i in range(240)]
     frame = spark.createDataFrame([*rows, (999, None)], "doc_id long, text string")
