@@ -1,9 +1,11 @@
 """Line dedup by log templates: boilerplate lines that recur across documents are dropped.
 
 Lines descend a tree of fixed depth: first by their number of tokens, then by their leading tokens,
-with tokens that hold digits taken as variable fields. In each leaf the most frequent patterns lead:
-a line that agrees with one of them in at least `SIMILAR` of its tokens belongs to its template, and
-the tokens in which they differ are variable too. Other lines are templates of their own.
+with tokens that hold digits taken as variable fields. Lines of a leaf that agree in at least `SIMILAR`
+of their tokens can share a template, and the tokens in which they differ are variable too. The tokens
+are cut into one block more than may differ, so two such lines have an equal block and meet there.
+Among the patterns that share a block the most frequent one leads. All that agree with it belong to
+its template, and the others choose leaders again until every pattern has led or followed there.
 
 A template is boilerplate if it stands in MIN_TEXTS different texts at least whose other lines mostly
 occur nowhere else. Copied documents share most of their lines, so they don't count, and the copies
@@ -24,7 +26,8 @@ from ledgerscope.llm.columns import let, row_columns, with_row
 from ledgerscope.llm.storage import settled
 
 LEADING_TOKENS = 3
-LEADERS = 8
+#: The first leader of a block is alone; each further round has this many times as many.
+MORE_LEADERS = 8
 SIMILAR = 0.8
 MIN_TEXTS = 5
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
@@ -49,21 +52,38 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 def crowded_patterns(lines: DataFrame) -> DataFrame:
     """The patterns that share their leaf with others, with their number of lines and a hash of each token."""
-    patterns = lines.groupBy("leaf", "pattern").agg(F.count("*").alias("n"))
-    shared = patterns.groupBy("leaf").agg(F.count("*").alias("patterns")).where("patterns > 1").select("leaf")
+    shared = lines.select("leaf", "pattern").distinct().groupBy("leaf").agg(F.count("*").alias("patterns")).where("patterns > 1")
     return (lines.join(shared, "leaf", "left_semi").groupBy("leaf", "pattern").agg(F.count("*").alias("n"), F.first("line").alias("line"))
             .select("leaf", "pattern", "n", F.transform(tokens(F.col("line")), lambda t: F.xxhash64(t)).alias("signs")))
 
 
+def shared_blocks(crowded: DataFrame) -> DataFrame:
+    """block, pattern, n: every pattern once for each of its blocks of tokens that others have too."""
+    size = F.size("signs")
+    differ = (size - F.ceil(SIMILAR * size)).cast("int")
+    border = lambda i: (LEADING_TOKENS + F.floor(i * (size - LEADING_TOKENS) / (differ + 1))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), differ), lambda i: F.xxhash64(
+        "leaf", i, F.slice("signs", border(i) + 1, border(i + 1) - border(i))))
+    each = settled(crowded.where(differ > 0).select(F.explode(blocks).alias("block"), "pattern", "n"), "blocks")
+    return each.join(each.groupBy("block").agg(F.count("*").alias("patterns")).where("patterns > 1"), "block", "left_semi")
+
+
 def templates(lines: DataFrame) -> DataFrame:
-    """pattern -> template, for the patterns that share their leaf with others and follow a leader."""
+    """pattern, template: every leader that a pattern agrees with. Patterns that meet no other have no row."""
     crowded = settled(crowded_patterns(lines), "crowded-patterns")
-    rank = F.row_number().over(Window.partitionBy("leaf").orderBy(F.desc("n"), "pattern"))
-    leaders = crowded.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select(
-        "leaf", "rank", F.col("pattern").alias("template"), F.col("signs").alias("leading"))
+    blocks = settled(shared_blocks(crowded), "shared-blocks")
+    signs, leading = crowded.select("pattern", "signs"), crowded.select(F.col("pattern").alias("template"), F.col("signs").alias("leading"))
     same = F.size(F.filter(F.zip_with("signs", "leading", lambda a, b: a == b), lambda x: x))
-    return (crowded.join(leaders, "leaf").where(same >= SIMILAR * F.size("signs"))
-            .groupBy("pattern").agg(F.min_by("template", "rank").alias("template")))
+    rank = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("n"), "pattern"))
+    found, left, leaders = blocks.select("pattern", F.col("pattern").alias("template")).limit(0), blocks, 1
+    while not left.isEmpty():
+        leads = left.withColumn("rank", rank).where(F.col("rank") <= leaders).select("block", F.col("pattern").alias("template"))
+        agreed = settled(blocks.join(leads, "block").join(signs, "pattern").join(leading, "template")
+                         .where(same >= SIMILAR * F.size("signs")).select("block", "pattern", "template"), "agreed")
+        found = found.union(agreed.select("pattern", "template"))
+        left = settled(left.join(agreed, ["block", "pattern"], "left_anti"), "left-patterns")
+        leaders *= MORE_LEADERS
+    return found.distinct()
 
 
 def recurring_patterns(lines: DataFrame) -> DataFrame:

@@ -159,6 +159,14 @@ def test_unrelated_lines_of_a_leaf(spark):
     assert recurring_line_report(rows).where("n_dropped > 0").count() == 0
 
 
+def test_template_among_more_frequent_lines(spark):
+    """A template with a new name in every text is found beside many lines that are more frequent."""
+    lines = [f"We all know that {word(i)} is at home" for i in range(12)]
+    others = ["We all know that " + prose(600 + i // 3, 4) for i in range(60)]
+    rows = spark.createDataFrame([(i, f"{prose(i, 9)}\n{x}\n{prose(i + 700, 9)}") for i, x in enumerate(lines + others)], "doc_id long, text string")
+    assert {r.doc_id for r in recurring_line_report(rows).where("n_dropped = 1").collect()} == set(range(12))
+
+
 def test_quality(spark, docs, nothing):
     rows = [(i, prose(i, 60) if i % 3 else " ".join(w.upper() + "!!" for w in prose(i, 60).split())) for i in range(240)]
     frame = spark.createDataFrame([*rows, (999, None)], "doc_id long, text string")
