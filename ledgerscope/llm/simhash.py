@@ -40,33 +40,46 @@ LOWER[65:91] += 32
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """doc_id, fingerprint and component_id, the least doc_id that links lead to."""
-    found = settled(fingerprints(docs, shingle_words), "fingerprints")
+    found = settled(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
     distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(near_links(distinct.select("fingerprint"), radius))
-    least = (distinct.join(components, distinct.fingerprint == components.node, "left")
-             .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    roots = least.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (found.join(least.join(roots, "root").select("fingerprint", "component_id"), "fingerprint")
+    least = distinct.join(roots(distinct, radius), "fingerprint")
+    firsts = least.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return (found.join(least.join(firsts, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
+def roots(distinct: DataFrame, radius: int) -> DataFrame:
+    """fingerprint, root: the least fingerprint that links lead to, for distinct fingerprints."""
+    components = connected_components(near_links(distinct.select("fingerprint"), radius))
+    return (distinct.join(components, distinct.fingerprint == components.node, "left")
+            .select("fingerprint", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """`docs` with only the first document of each group of near duplicates."""
-    found = near_duplicates(docs)
-    first = found.where(F.expr("doc_id <=> component_id")).select(F.col("doc_id").alias("_first_id")).distinct()
-    return (with_row(docs).join(first, F.expr("doc_id <=> _first_id"), "left_semi").dropDuplicates(["doc_id"])
-            .select("_row.*"))
+    """`docs` with only the first document of each group of near duplicates, by doc_id and then by text."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    found = settled(fingerprints(keyed, SHINGLE_WORDS), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    distinct = found.groupBy("fingerprint").agg(F.min(place).alias("place"))
+    first = (distinct.join(roots(distinct, RADIUS), "fingerprint").groupBy("root").agg(F.min("place").alias("place"))
+             .select(F.col("place.doc_id").alias("_first_id"), F.col("place.text_key").alias("_first_key")))
+    rows = with_row(docs).withColumn("_text_key", F.xxhash64("text"))
+    return (rows.join(first, F.expr("doc_id <=> _first_id AND _text_key = _first_key"), "left_semi")
+            .dropDuplicates(["doc_id", "_text_key"]).select("_row.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The columns of `docs` with the fingerprint in place of the text."""
+    kept = [c for c in docs.columns if c != "text"]
+
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(simhash(part.column("text"), shingle_words))],
-                                                 ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(simhash(part.column("text"), shingle_words))],
+                                                 [*kept, "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, fingerprint long")
+    kinds = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    return docs.mapInArrow(sign, f"{kinds}fingerprint long")
 
 
 def simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -112,6 +112,14 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_one_of_each_without_ids(spark):
+    """Different texts stay apart when their ids are missing or the same."""
+    texts = [prose(i, 90) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4]), (None, None)]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter({*rows} - {(None, texts[4])})
+
+
 def test_contamination(spark, docs, nothing):
     items = spark.createDataFrame([("b", PASSAGE.upper().replace("É", "é")), ("a", " ".join(PASSAGE.split()[5:25])), ("short", "one"),
                                    ("none", None), ("dots", "...")], "item_id string, text string")
