@@ -2,8 +2,8 @@
 
 A page is a sequence of words and tags. Each word scores by the elements around it, with weights that
 a logistic regression learns from labelled pages, and each tag costs a little. One linear scan finds
-the region with the greatest sum. Blocks inside it that score below zero, such as adverts between
-paragraphs, are left out.
+the region with the greatest sum. Blocks that score below zero, such as adverts between paragraphs,
+cost their tags only, so a long one doesn't part an article, and are left out of the text.
 
 Character references are decoded. White space inside a block becomes one space, and blocks are joined
 by a line feed in page order. A line break element counts as white space.
@@ -117,7 +117,7 @@ def main_text(html: str | None) -> str:
         words = unescape("".join(block.parts)).split()
         if words:
             score = learned[""] + sum(learned.get(n, 0.0) for n in names_of(block))
-            found.append((" ".join(words), score, len(words) * max(-3.0, min(3.0, score)) - TAG_COST * block.tags))
+            found.append((" ".join(words), score, len(words) * max(0.0, min(3.0, score)) - TAG_COST * block.tags))
     best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
     for i, (_, _, gain) in enumerate(found):
         if total <= 0:

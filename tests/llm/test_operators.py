@@ -18,7 +18,7 @@ from ledgerscope.llm import substrings
 from ledgerscope.llm.conversations import render_conversations
 from ledgerscope.llm.decontaminate import contamination, remove_contaminated
 from ledgerscope.llm.encoding import default_vocabulary
-from ledgerscope.llm.html import extract_pages
+from ledgerscope.llm.html import extract_pages, main_text
 from ledgerscope.llm.lines import recurring_line_report, without_recurring_lines
 from ledgerscope.llm.packing import pack_documents
 from ledgerscope.llm.quality import held_out, keep_good, quality_scores
@@ -195,6 +195,13 @@ def test_page_text(spark):
     assert got == {1: "A & B\nFirst part here and on\nSecond part with a few words", 2: "", 3: "", 4: "just a few plain words"}
 
 
+def test_page_text_around_long_boxes():
+    """A short lead before a long advert and a short ending after one belong to the article."""
+    advert = f'<div class="ad"><p>{prose(1, 150)}</p></div>'
+    page = f"<body><article><h1>Head</h1><p>A short lead</p>{advert}<p>{prose(2, 60)}</p>{advert}<p>The end</p></article></body>"
+    assert main_text(page) == f"Head\nA short lead\n{prose(2, 60)}\nThe end"
+
+
 def test_fingerprints(spark):
     lines = [prose(i, 12) for i in range(400)]
     pairs = [(lines[:a], lines[b:c]) for a, b, c in [(9, 0, 9), (9, 3, 12), (0, 0, 0), (0, 0, 5), (200, 150, 400), (20, 50, 90), (40, 1, 40)]]
