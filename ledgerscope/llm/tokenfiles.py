@@ -1,7 +1,7 @@
 """Token files: documents as ids in document order, compressed by Re-Pair with random access.
 
 A file set is a Parquet table with one row per block of documents. In each block the frequent pairs
-of neighbouring symbols are replaced by new symbols, again and again, and the rules are stored with
+of neighbouring symbols are replaced by new symbols, until none is frequent, and the rules are stored with
 the block. No pair crosses the end of a document, so each document is a run of symbols of its own:
 `symbol_counts` finds it, `token_counts` (the expansion lengths) gives its place among the ids, and
 it is decoded without its neighbours.
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.encoding import encoder
 from ledgerscope.llm.textscan import chunks
 
-ROUNDS = 4
 #: A pair is replaced if it occurs this often in its block.
 FREQUENT = 64
 #: The first new symbol; the vocabularies have smaller ids.
@@ -91,7 +90,7 @@ def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     last[at[1:] - 1] = True
     rules = [np.zeros((0, 2), np.int64)]
     n_rules = 0
-    for _ in range(ROUNDS):
+    while True:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         bucket = (symbols[:-1] * 40503 + symbols[1:]) & (BUCKETS - 1)
         often = np.bincount(bucket, minlength=BUCKETS) >= FREQUENT

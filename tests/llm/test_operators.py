@@ -24,7 +24,7 @@ from ledgerscope.llm.packing import pack_documents
 from ledgerscope.llm.quality import held_out, keep_good, quality_scores
 from ledgerscope.llm.simhash import near_duplicates, one_of_each
 from ledgerscope.llm.sketches import as_text, digests, fingerprint, likeness
-from ledgerscope.llm.tokenfiles import read_token_files, write_token_files
+from ledgerscope.llm.tokenfiles import FREQUENT, compress, expand, read_token_files, write_token_files
 from ledgerscope.llm.storage import new_path
 
 SCHEMA = "doc_id long, text string, score double, _hits string, spans string"
@@ -82,6 +82,13 @@ def test_token_files_round_trip(spark, docs, nothing):
     assert read_token_files(spark, path + "-empty").count() == 0
 
 
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.arange(1000), 100)
+    symbols, counts, rules = compress(ids, np.array([0, len(ids)]))
+    assert max(Counter(zip(symbols[:-1], symbols[1:])).values()) < FREQUENT and counts.tolist() == [len(symbols)]
+    assert np.array_equal(expand(symbols, rules), ids)
+
+
 def test_packing(docs, nothing):
     rows = pack_documents(docs, capacity=256).collect()
     places, ids = {}, {i: np.array(ids_of(t), "<u4") for i, t in enumerate(TEXTS)}
