@@ -8,7 +8,9 @@ Peeling fails if the versions differ too much for the size, and is then repeated
 Long documents are dealt into shards of about SHARD digests by some of the digests' bits, each with
 sketches of its own. A shard that no size can peel is compared digest by digest.
 
-A paragraph is a line; a longer line counts as several of PARAGRAPH characters each.
+A paragraph is a sentence or a line without sentence ends. One of more than PARAGRAPH characters is cut
+where a hash of the last four characters says so, about every 64 characters. All borders depend on the
+text around them only, so an insertion changes no paragraph further on.
 
 Defined cases: a null text counts as empty. Empty texts have no paragraphs, and two of them are
 alike (1.0). A paragraph that repeats in a text counts once.
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.columns import let
 
 PARAGRAPH = 200
+SENTENCE_END = r"\n|(?<=[.!?])[ \t]+|(?<=[。！？])"
 TABLES = 3
 #: Cells in each table of a sketch: of the fingerprint itself, then of each retry.
 CELLS = (8, 16, 48)
@@ -33,8 +36,20 @@ CELL = "struct<n:int,digests:bigint,checks:bigint>"
 
 
 def digests(text: Column) -> Column:
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PARAGRAPH}}}"), F.lit(0))
-    return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
+    sentences = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda s: s != "")
+    pieces = F.transform(sentences, lambda s: F.when(F.char_length(s) <= PARAGRAPH, F.array(s)).otherwise(cut(s)))
+    return F.array_distinct(F.transform(F.flatten(pieces), lambda p: F.xxhash64(p)))
+
+
+def cut(sentence: Column) -> Column:
+    """The pieces of a long sentence between borders that its characters set."""
+    def border(chars: Column, i: Column) -> Column:
+        return F.xxhash64(*[F.get(chars, i - back) for back in range(4)]).bitwiseAND(63) == 0
+
+    # Where characters repeat in a short cycle there may be no border, so such a piece is cut by length.
+    return let(F.split(sentence, ""), lambda chars: F.regexp_extract_all(F.array_join(F.transform(
+        chars, lambda c, i: F.when(border(chars, i), F.concat(c, F.lit("\n"))).otherwise(c)), ""),
+        F.lit(rf"[^\n]{{1,{PARAGRAPH}}}"), F.lit(0)))
 
 
 def xor(values: Column) -> Column:

@@ -221,6 +221,14 @@ def test_fingerprints(spark):
         assert (row.fa == row.fb) == (a == b)
 
 
+def test_fingerprints_of_edited_lines(spark):
+    """A short text with a new ending, and a long line with an insertion near its start, stay alike."""
+    short, line = "One is here. Two is there. ", prose(7, 900)
+    rows = spark.createDataFrame([(short + "Three was.", short + "Four came."), (line, line[:30] + "new" + line[30:])], "a string, b string")
+    near = [r.near for r in rows.select(likeness(digests(F.col("a")), digests(F.col("b"))).alias("near")).collect()]
+    assert near[0] == pytest.approx(0.5) and near[1] > 0.9
+
+
 def test_conversations(spark):
     chat = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "bye")]
     logged = {1: chat[:2], 2: chat, 3: chat, 4: chat[:1] + [("assistant", "other")], 5: chat[1:2]}
