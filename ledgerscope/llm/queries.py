@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.alignment import aligned_documents
 from ledgerscope.llm.conversations import render_conversations
 from ledgerscope.llm.decontaminate import contamination
 from ledgerscope.llm.encoding import default_vocabulary
 from ledgerscope.llm.html import extract_pages
 from ledgerscope.llm.lines import recurring_line_report
-from ledgerscope.llm.packing import pack_documents
+from ledgerscope.llm.packing import SEQUENCE_TOKENS, pack_documents
 from ledgerscope.llm.quality import GOOD, held_out, quality_scores
+from ledgerscope.llm.search import ranked_documents
 from ledgerscope.llm.simhash import near_duplicates
 from ledgerscope.llm.storage import new_path
 from ledgerscope.llm.substrings import duplicate_spans
+from ledgerscope.llm.tokencounts import token_counts
 from ledgerscope.llm.tokenfiles import read_token_files, write_token_files
 
 
@@ -76,3 +79,18 @@ def run_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a training sequence."""
+    return token_counts(table(spark, data_dir, "documents")).withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def run_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers group in every document, and how common their links are."""
+    return aligned_documents(table(spark, data_dir, "documents"))
+
+
+def run_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
