@@ -3,7 +3,8 @@
 Every word, every run of three and four bytes inside a word, and the event "same word again" is
 hashed to one of BUCKETS learned vectors. A document is the mean of its vectors, and a softmax layer
 gives the probability that it is of good quality. NumPy stochastic gradient descent fits both on the
-driver, from at most `TRAIN_ROWS` labelled documents that are picked by a hash of their id.
+driver, from at most `TRAIN_ROWS` labelled documents that are picked by a hash of their id. No step is longer
+than `LONGEST_STEP`, so that no labels can make the weights diverge.
 
 A document's logit is linear in its mean vector, so the tasks that score need one number per bucket.
 
@@ -30,6 +31,7 @@ TRAIN_ROWS = 6_000
 BATCH = 32
 STEPS = 400
 RATE = 0.5
+LONGEST_STEP = 1.0
 GOOD = 0.7
 
 
@@ -61,6 +63,11 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(rows)
 
 
+def clipped(steps: np.ndarray) -> np.ndarray:
+    """The rows of `steps`, none longer than LONGEST_STEP."""
+    return steps / np.maximum(1, np.linalg.norm(steps, axis=1, keepdims=True) / LONGEST_STEP)
+
+
 def train(texts: list[str], good: list[int]) -> tuple[np.ndarray, float]:
     """The part of each bucket in the logit, and the bias."""
     n_buckets = 1 << BUCKETS_LOG2
@@ -82,14 +89,14 @@ def train(texts: list[str], good: list[int]) -> tuple[np.ndarray, float]:
         error /= error.sum(1, keepdims=True)
         error[np.arange(BATCH), [x[2] for x in chosen]] -= 1
         rate = RATE * (1 - step / STEPS)
-        back = error @ output.T
-        output -= rate * document.T @ error
+        back = clipped(error @ output.T)
+        output -= clipped(rate * document.T @ error)
         bias -= rate * error.mean(0)
         # Each bucket moves by its own share of the document, as its gradient is that small.
         change = np.repeat(back, sizes, 0) * weight[:, None] * (rate * 100)
         order = np.argsort(ids, kind="stable")
         first = np.flatnonzero(np.diff(ids[order], prepend=-1))
-        vectors[ids[order][first]] -= np.add.reduceat(change[order], first)
+        vectors[ids[order][first]] -= clipped(np.add.reduceat(change[order], first))
     return vectors @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0])
 
 

@@ -192,6 +192,27 @@ def test_quality(spark, docs, nothing):
     assert quality_scores(nothing, labels.where("false")).count() == 0
 
 
+def labelled(kind: str) -> list[tuple[str, int]]:
+    pick = random.Random(9)
+    words = ["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    text = lambda i: " ".join(pick.choices(words, k=60))
+    return [{"last word": (text(i) + (" good" if i % 2 else " bad"), i % 2), "one word": (["bad", "good"][i % 2], i % 2),
+             "by chance": (text(i), pick.randint(0, 1)), "one label": (text(i), 1)}[kind] for i in range(300)]
+
+
+@pytest.mark.parametrize("kind", ["last word", "one word", "by chance", "one label"])
+def test_quality_stays_finite(spark, kind):
+    """Scores are probabilities whatever the labels are, and a single telling word is learned."""
+    rows = [(i, text, label) for i, (text, label) in enumerate(labelled(kind))]
+    docs, labels = (spark.createDataFrame(rows, "doc_id long, text string, quality int").select("doc_id", c) for c in ("text", "quality"))
+    scored = quality_scores(docs, labels).withColumn("new", held_out(F.col("doc_id"))).collect()
+    assert len(scored) == 300 and all(0 <= r.score <= 1 for r in scored)
+    kept = {r.doc_id for r in keep_good(docs, labels).collect()}
+    assert kept == {r.doc_id for r in scored if r.score >= 0.7}
+    if kind in ("last word", "one word"):
+        assert all((r.score > 0.5) == r.doc_id % 2 for r in scored if r.new)
+
+
 def test_page_text(spark):
     page = """<html><head><title>No</title><script>if (a<b) {}</script></head><body><nav><a>Home</a></nav><article><h1>A &amp; B</h1>
       <p>First  <i>part</i>&nbsp;here<br>and on<p>Second part with a few words<div class="ad"><p>Buy now</p></div></article>
