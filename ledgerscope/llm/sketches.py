@@ -31,7 +31,7 @@ TABLES = 3
 #: Cells in each table of a sketch: of the fingerprint itself, then of each retry.
 CELLS = (8, 16, 48)
 ROUNDS = 12
-SHARD = 32
+SHARD = 10
 CELL = "struct<n:int,digests:bigint,checks:bigint>"
 
 
@@ -81,22 +81,33 @@ def subtract(a: Column, b: Column) -> Column:
 def difference(a: Column, b: Column, cells: Column) -> Column:
     """How many digests two sketches differ in, or null if they can't be recovered."""
     kind = f"struct<left:array<{CELL}>,found:int>"
+    used = lambda left: F.exists(left, lambda c: (c["n"] != 0) | (c["digests"] != 0) | (c["checks"] != 0))
 
-    def pure(left: Column, n: int) -> Column:
-        return F.array_distinct(F.filter(left, lambda c: (c["n"] == n) & (F.xxhash64(c["digests"]) == c["checks"]))["digests"])
+    def pure(left: Column) -> Column:
+        """The digests that are alone in a cell, of either version."""
+        return F.array_distinct(F.transform(F.filter(left, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digests"]) == c["checks"])),
+                                            lambda c: F.struct(c["digests"].alias("digest"), c["n"].alias("n"))))
 
     def without(left: Column, peeled: Column) -> Column:
-        """Both versions' peeled digests, each sketched like the cells and taken from them."""
-        return subtract(left, subtract(sketch(peeled["a"], cells), sketch(peeled["b"], cells)))
+        """The cells without the peeled digests."""
+        def cell(c: Column, i: Column) -> Column:
+            bits, at = (F.floor(i / cells) * 18).cast("int"), F.pmod(i, cells)
+            inside = F.filter(peeled, lambda p: F.pmod(F.call_function("shiftrightunsigned", p["digest"], bits), cells) == at)
+            return F.aggregate(inside, c, lambda left, p: F.struct(
+                (left["n"] - p["n"]).alias("n"), left["digests"].bitwiseXOR(p["digest"]).alias("digests"),
+                left["checks"].bitwiseXOR(F.xxhash64(p["digest"])).alias("checks")))
+        return F.transform(left, cell)
 
     def peel(state: Column, _: Column) -> Column:
-        return let(F.struct(pure(state["left"], 1).alias("a"), pure(state["left"], -1).alias("b")), lambda x: F.when(
-            F.size(x["a"]) + F.size(x["b"]) == 0, state).otherwise(F.struct(
-                without(state["left"], x).alias("left"), (state["found"] + F.size(x["a"]) + F.size(x["b"])).alias("found"))).cast(kind))
-
-    start = F.struct(subtract(a, b).alias("left"), F.lit(0).alias("found")).cast(kind)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(
-        F.forall(s["left"], lambda c: (c["n"] == 0) & (c["digests"] == 0) & (c["checks"] == 0)), s["found"]))
+        """One round. Without cells left, or without one to peel, the rounds that follow have no work."""
+        return F.when(state["found"].isNull() | (F.size(state["left"]) == 0), state).otherwise(
+            let(pure(state["left"]), lambda p: F.when(F.size(p) == 0, F.struct(F.array().alias("left"), F.lit(None).alias("found")).cast(kind)).otherwise(
+                let(without(state["left"], p), lambda left: F.struct(
+                    F.when(used(left), left).otherwise(F.array().cast(f"array<{CELL}>")).alias("left"), (state["found"] + F.size(p)).alias("found"))).cast(kind))))
+
+    start = let(subtract(a, b), lambda left: F.struct(
+        F.when(used(left), left).otherwise(F.array().cast(f"array<{CELL}>")).alias("left"), F.lit(0).alias("found")).cast(kind))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(F.size(s["left"]) == 0, s["found"]))
 
 
 def changed(a: Column, b: Column) -> Column:
