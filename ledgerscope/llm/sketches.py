@@ -9,8 +9,9 @@ Long documents are dealt into shards of about SHARD digests by some of the diges
 sketches of its own. A shard that no size can peel is compared digest by digest.
 
 A paragraph is a sentence or a line without sentence ends. One of more than PARAGRAPH characters is cut
-where a hash of the last four characters says so, about every 64 characters. All borders depend on the
-text around them only, so an insertion changes no paragraph further on.
+after words whose hash says so, about every eighth, and if it has a word of that length, after characters
+by a hash of the last four, about every 64th. All borders depend on the text around them only, so an
+insertion changes no paragraph further on.
 
 Defined cases: a null text counts as empty. Empty texts have no paragraphs, and two of them are
 alike (1.0). A paragraph that repeats in a text counts once.
@@ -42,13 +43,19 @@ def digests(text: Column) -> Column:
 
 
 def cut(sentence: Column) -> Column:
-    """The pieces of a long sentence between borders that its characters set."""
-    def border(chars: Column, i: Column) -> Column:
-        return F.xxhash64(*[F.get(chars, i - back) for back in range(4)]).bitwiseAND(63) == 0
+    """The pieces of a long sentence between borders that its words or characters set."""
+    return (F.when(sentence.rlike(rf"\S{{{PARAGRAPH},}}"), cut_after(F.split(sentence, ""), 4, 64))
+            .otherwise(cut_after(F.split(sentence, r"(?<=\s)(?=\S)"), 1, 8)))
 
-    # Where characters repeat in a short cycle there may be no border, so such a piece is cut by length.
-    return let(F.split(sentence, ""), lambda chars: F.regexp_extract_all(F.array_join(F.transform(
-        chars, lambda c, i: F.when(border(chars, i), F.concat(c, F.lit("\n"))).otherwise(c)), ""),
+
+def cut_after(parts: Column, reach: int, every: int) -> Column:
+    """The text of `parts`, cut after those where the last `reach` parts have one of `every` hashes."""
+    def border(all_parts: Column, i: Column) -> Column:
+        return F.xxhash64(*[F.get(all_parts, i - back) for back in range(reach)]).bitwiseAND(every - 1) == 0
+
+    # Where parts repeat in a short cycle there may be no border, so such a piece is cut by length.
+    return let(parts, lambda of: F.regexp_extract_all(F.array_join(F.transform(
+        of, lambda c, i: F.when(border(of, i), F.concat(c, F.lit("\n"))).otherwise(c)), ""),
         F.lit(rf"[^\n]{{1,{PARAGRAPH}}}"), F.lit(0)))
 
 
