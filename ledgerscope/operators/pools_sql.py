@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the pool queries; see ``sqltext``."""
 
 from ledgerscope.operators.sqltext import (POOL_DAILY_CTE, POOL_EVENTS_CTE, PROTOCOLS_CTE,
-                                           created_cte, topic_addr, word_addr)
+                                           created_cte, topic_addr, window, word_addr)
 
 VALIDATE_PROTOCOLS_SQL = """SELECT version, lower(trim(factory)) AS factory,
   coalesce(regexp_matches(lower(trim(factory)), '^0x[0-9a-f]{40}$'), false)
@@ -57,3 +57,19 @@ POOL_LIQUIDITY_DRAINS_SQL = """WITH daily AS (
   WHERE d >= DATE '${as_of}' - 7 AND lp_removed > 0)
 SELECT pool_address, d, token0, token1, lp_removed, minted_to_date, drain_share FROM scored
 WHERE drain_share IS NULL OR drain_share >= 0.5"""
+
+LIQUIDITY_REMOVERS_SQL = f"""WITH tx AS (
+  SELECT lower(hash) AS hash, min(lower(from_address)) AS address FROM chain_transactions GROUP BY 1
+), burns AS (
+  SELECT tx.address, lower(e.pool_address) AS pool_address, coalesce(e.liq, 0) AS liq
+  FROM lp_events e LEFT JOIN tx ON lower(e.tx_hash) = tx.hash
+  WHERE e.event_name = 'Burn' AND {window('e.block_timestamp', 7)}
+), pairs AS (
+  SELECT DISTINCT address, pool_address FROM burns WHERE address IS NOT NULL
+), others AS (
+  SELECT a.address, count(DISTINCT b.address) - 1 AS co_removers
+  FROM pairs a JOIN pairs b USING (pool_address) GROUP BY 1
+), totals AS (
+  SELECT address, count(*) AS burns, count(DISTINCT pool_address) AS pools, sum(liq) AS liq_removed FROM burns GROUP BY 1
+)
+SELECT t.address, t.burns, t.pools, t.liq_removed, o.co_removers FROM totals t LEFT JOIN others o USING (address)"""

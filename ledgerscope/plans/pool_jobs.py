@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import pools
+from ledgerscope.operators import pools, prices, removers
 from ledgerscope.plans.context import job_context
 from ledgerscope.sources.sinks import overwrite_snapshot
 
@@ -49,3 +49,15 @@ def run_pool_liquidity_drains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool-days of the week that burned at least half of the liquidity minted so far."""
     ctx = job_context(spark, data_dir)
     return pools.pool_liquidity_drains(ctx.inputs.lp_events, ctx.as_of)
+
+
+def run_liquidity_removers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who removed liquidity during the week, from which pools, and how many others did so there."""
+    ctx = job_context(spark, data_dir)
+    return removers.liquidity_removers(ctx.inputs.lp_events, ctx.inputs.transactions, ctx.as_of)
+
+
+def run_pool_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded amounts and average price per known pool and day of the week."""
+    ctx = job_context(spark, data_dir)
+    return prices.pool_daily_prices(ctx.inputs.logs, ctx.inputs.protocols, ctx.as_of)

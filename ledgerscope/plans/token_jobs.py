@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import pools, tokens
+from ledgerscope.operators import holders, pools, rings, tokens
 from ledgerscope.plans.context import JobContext, job_context
 from ledgerscope.sources.sinks import overwrite_snapshot
 
@@ -106,3 +106,15 @@ def run_token_recipient_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token-day: first-time recipients, flagging bursts of 100 or more."""
     ctx = job_context(spark, data_dir)
     return tokens.token_recipient_bursts(ctx.inputs.transfers, ctx.as_of)
+
+
+def run_wash_trade_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses that passed a token round among themselves during the week."""
+    ctx = job_context(spark, data_dir)
+    return rings.wash_trade_rings(ctx.inputs.transfers, ctx.as_of)
+
+
+def run_token_holder_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders per token by balance, and the share of the largest and of the hundred largest."""
+    ctx = job_context(spark, data_dir)
+    return holders.token_holder_shares(ctx.inputs.transfers, ctx.as_of)
