@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import alerts, contracts, vectorsearch
+from ledgerscope.operators.boundedsearch import nearest_others
 from ledgerscope.plans.context import JobContext, job_context
 from ledgerscope.sources.sinks import overwrite_snapshot
 
@@ -99,3 +100,15 @@ def run_ivf_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_neighbor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar-contract pairs by ascending distance with their position."""
     return alerts.neighbor_report(similar(job_context(spark, data_dir)))
+
+
+def run_refresh_contract_similarity(spark: SparkSession, data_dir: str, as_of=None, embedder=None) -> DataFrame:
+    """From logs to neighbours: fingerprint and embed every contract, index the vectors, store the nearest five.
+
+    `embedder` is the caller's embedding model (see `ledgerscope.operators.models`).
+    """
+    ctx = job_context(spark, data_dir, as_of)
+    embedded = overwrite_snapshot(contracts.contract_embedding(fingerprints(ctx), embedder), ctx.path("contract_embedding"),
+                                  cluster_by="address")
+    found = nearest_others(index(ctx, vectorsearch.base_vectors(embedded)))
+    return overwrite_snapshot(found, ctx.path("similar_contracts"), cluster_by="address")

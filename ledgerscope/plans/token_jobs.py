@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import holders, pools, rings, tokens
+from ledgerscope.operators import holders, pools, rings, risk, tokens
 from ledgerscope.plans.context import JobContext, job_context
+from ledgerscope.plans.settings import RunSettings
 from ledgerscope.sources.sinks import overwrite_snapshot
 
 
@@ -118,3 +122,12 @@ def run_token_holder_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holders per token by balance, and the share of the largest and of the hundred largest."""
     ctx = job_context(spark, data_dir)
     return holders.token_holder_shares(ctx.inputs.transfers, ctx.as_of)
+
+
+def run_token_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token's risk of a liquidity drain, learned from what last week's features were followed by."""
+    ctx = job_context(spark, data_dir)
+    cutoff = ctx.as_of - dt.timedelta(days=risk.HORIZON_DAYS)
+    before = features(replace(ctx, settings=RunSettings.of(cutoff)))
+    training = risk.training_rows(before, ctx.inputs.lp_events, cutoff, ctx.as_of).checkpoint(eager=True)
+    return risk.token_risk_scores(features(ctx), training, ctx.path("models", "token_risk"))
