@@ -26,7 +26,6 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -44,10 +43,14 @@ from ledgerscope.llm.tokencounts import default_pieces
 
 #: A longer text is cut into pieces of about this many bytes.
 PIECE_BYTES = 1 << 16
+#: Text in a block of documents.
+BLOCK_BYTES = 1 << 20
 #: Fragments that one grouping composes.
 FAN_IN = 8
-#: Distinct units that a worker remembers, about 200 MB; beyond it, it starts anew.
-REMEMBERED = 500_000
+#: Distinct units that a worker remembers, about 30 MB; beyond it, it starts anew.
+REMEMBERED = 100_000
+#: Units that the tokenizers get at once; their answers take far more memory than the ids.
+BATCH = 5_000
 FRAGMENT = "whole boolean, n_a long, n_b long, head string, groups string, tail string"
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -188,7 +191,7 @@ class Aligner:
         self.space = self.b.piece_to_id("▁")
         sizes = [self.a_bytes[i] for i in range(len(self.a_bytes))], self.b_bytes
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in of], np.int64) for of in sizes)
-        self.known: dict[int, tuple[list[int], list[int]]] = {}
+        self.known: dict[int, tuple[bytes, bytes]] = {}
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The ids of both tokenizers for texts that start with a space."""
@@ -200,16 +203,19 @@ class Aligner:
         """Whether the tokens of both are the bytes of the text."""
         return b"".join([self.a_bytes[i] for i in a]) == text.encode() == b"".join([self.b_bytes[i] for i in b])
 
-    def units(self, units: Units, hashes: np.ndarray, first: np.ndarray) -> list[tuple[list[int], list[int]]]:
-        """The ids of both tokenizers for each distinct unit; none if they do not spell it out."""
+    def units(self, units: Units, hashes: np.ndarray, first: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """The ids of both tokenizers for each distinct unit, four bytes each; none if they do not spell it out."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         names = hashes.tolist()
         new = [i for i, h in enumerate(names) if h not in self.known]
         data = units.data.tobytes()
-        texts = [data[a:b].decode() for a, b in zip(units.starts[first[new]].tolist(), units.ends[first[new]].tolist())]
-        for i, text, (a, b) in zip(new, texts, self.encode(texts)):
-            self.known[names[i]] = (a, b) if self.spell_out(text, a, b) else ([], [])
+        for i in range(0, len(new), BATCH):
+            some = first[new[i:i + BATCH]]
+            texts = [data[a:b].decode() for a, b in zip(units.starts[some].tolist(), units.ends[some].tolist())]
+            for k, text, (a, b) in zip(new[i:i + BATCH], texts, self.encode(texts)):
+                whole = self.spell_out(text, a, b)
+                self.known[names[k]] = tuple(np.array(x, "<u4").tobytes() if whole else b"" for x in (a, b))
         return [self.known[h] for h in names]
 
 
@@ -244,7 +250,7 @@ def align_texts(files: tuple[str, str]):
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligned, n = aligner(*files), 0
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", BLOCK_BYTES):
                 units = Units(pa.array([" " + t if t else "" for t in part.column("text").to_pylist()], pa.string()))
                 hashes, first, which = np.unique(units.hashes(), return_index=True, return_inverse=True)
                 known = aligned.units(units, hashes, first)
@@ -263,10 +269,10 @@ def align_texts(files: tuple[str, str]):
     return align
 
 
-def stream(known: list[list[int]], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def stream(known: list[bytes], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all units in turn, and how many each has."""
-    flat = np.fromiter(chain.from_iterable(known), np.int64)
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
+    flat = np.frombuffer(b"".join(known), "<u4").astype(np.int64)
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
     n = sizes[which]
     return flat[np.arange(n.sum()) + np.repeat((np.cumsum(sizes) - sizes)[which] - (np.cumsum(n) - n), n)], n
 
