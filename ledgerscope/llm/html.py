@@ -16,9 +16,11 @@ never closed end with their parent. Repeated rows are extracted each. Columns be
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 from functools import cache
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,13 @@ from pyspark.sql import DataFrame
 
 from ledgerscope.llm.labelled_pages import PAGES
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.S)
+COMMENT, TEXT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>", r"[^<]+|<"
+NAME, QUOTED = r"<(/?)([a-zA-Z][^\s/>]*)", r"""(?:"[^"]*+"|'[^']*+'|[^'">])*+"""
+TOKEN = re.compile(rf"{COMMENT}|{NAME}({QUOTED})>|{TEXT}", re.S)
+#: For the rest of a page with a quote that is never closed: tags end at the next `>`.
+LENIENT = re.compile(rf"{COMMENT}|{NAME}([^>]*)>|{TEXT}", re.S)
+#: For what follows the last `>`: no tags.
+REST = re.compile(rf"()()()(?!)|{TEXT}", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 MARK = re.compile(r'data-main="([01])"')
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "iframe", "svg", "object", "select", "textarea", "button"}
@@ -47,21 +55,46 @@ class Block:
         self.names, self.tags, self.parts, self.linked, self.main = names, tags, [], 0, None
 
 
-def blocks(html: str) -> Iterator[Block]:
-    stack: list[tuple[str, frozenset[str], str | None]] = [("", frozenset(), None)]
-    block, tags, at = None, 0, 0
-    while match := TOKEN.match(html, at):
+class Element(NamedTuple):
+    """An open element, with what it and those around it mean for the text inside."""
+
+    tag: str = ""
+    names: frozenset[str] = frozenset()
+    main: str | None = None
+    hidden: bool = False
+    linked: bool = False
+    #: Place of the nearest open element that is not inline: this one or one around it.
+    outer: int = 0
+
+
+def blocks(html: str, known: Container[str] | None = None) -> Iterator[Block]:
+    """All blocks of a page, with those of their names that are `known` (all by default).
+
+    The work grows with the length of the page, however its tags are nested or broken.
+    """
+    stack, n_open = [Element()], Counter()
+    block, tags, at, token, last = None, 0, 0, TOKEN, html.rfind(">")
+
+    def close(depth: int) -> None:
+        n_open.subtract(x.tag for x in stack[depth:])
+        del stack[depth:]
+
+    while match := token.match(html, at):
+        if match[0] == "<" and token is not REST and (at > last or html[at + 1:at + 2] in {*"/!?"} or html[at + 1:at + 2].isalpha()):
+            token = REST if at > last else LENIENT if token is TOKEN else token
+            if token is LENIENT:
+                match = token.match(html, at)
         at = match.end()
         closing, tag, attributes = match.groups()
+        inside = stack[-1]
         if tag is None:
-            if match[0][0] == "<" and len(match[0]) > 1 or any(x[0] in HIDDEN for x in stack):
+            if match[0][0] == "<" and len(match[0]) > 1 or inside.hidden:
                 continue
             if block is None:
-                names = frozenset().union(*(x[1] for x in stack))
-                block, tags = Block(names, tags), 0
-                block.main = next((x[2] for x in reversed(stack) if x[2]), None)
+                block, tags = Block(inside.names, tags), 0
+                block.main = inside.main
             block.parts.append(match[0])
-            block.linked += len(match[0]) * any(x[0] == "a" for x in stack)
+            block.linked += len(match[0]) * inside.linked
             continue
         tag = tag.lower()
         tags += 1
@@ -71,27 +104,33 @@ def blocks(html: str) -> Iterator[Block]:
         if tag == "br" and block:
             block.parts.append(" ")
         if closing:
-            depth = max((i for i, x in enumerate(stack) if x[0] == tag), default=0)
-            if depth:
-                del stack[depth:]
+            if n_open[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not attributes.endswith("/"):
-            if tag not in INLINE:  # an inline element that is still open ends with its paragraph
-                inner = len(stack)
-                while inner > 1 and (stack[inner - 1][0] in INLINE or stack[inner - 1][0] in CLOSES.get(tag, ())):
-                    inner -= 1
-                if any(x[0] in CLOSES.get(tag, ()) for x in stack[inner:]):
-                    del stack[inner:]
-            found = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower()
-            marked = MARK.search(attributes)
-            names = [] if tag in INLINE else [f"<{tag}", *re.findall("[a-z]+", found)]
-            stack.append((tag, frozenset(names), marked and marked[1]))
+            ended, i = CLOSES.get(tag, ()), inside.outer
+            while i and stack[i].tag in ended:
+                i = stack[i - 1].outer
+            if i != inside.outer:  # an inline element that is still open ends with its paragraph
+                close(i + 1)
+            stack.append(opened(tag, attributes, stack[-1], len(stack), known))
+            n_open[tag] += 1
     if block:
         yield block
 
 
+def opened(tag: str, attributes: str, around: Element, place: int, known: Container[str] | None) -> Element:
+    names = set()
+    if tag not in INLINE:
+        found = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower()
+        names = {n for n in (f"<{tag}", *re.findall("[a-z]+", found)) if known is None or n in known}
+    marked = MARK.search(attributes)
+    return Element(tag, around.names if names <= around.names else around.names | names, marked[1] if marked else around.main,
+                   around.hidden or tag in HIDDEN, around.linked or tag == "a", around.outer if tag in INLINE else place)
+
+
 def names_of(block: Block) -> set[str]:
     return block.names | ({"linked"} if 2 * block.linked > sum(map(len, block.parts)) else set())
 
@@ -113,7 +152,7 @@ def weights() -> dict[str, float]:
 def main_text(html: str | None) -> str:
     learned = weights()
     found = []
-    for block in blocks(html or ""):
+    for block in blocks(html or "", learned):
         words = unescape("".join(block.parts)).split()
         if words:
             score = learned[""] + sum(learned.get(n, 0.0) for n in names_of(block))

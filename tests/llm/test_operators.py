@@ -5,6 +5,7 @@ All texts, chat turns and pages below are made up for the tests.
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -197,7 +198,7 @@ def labelled(kind: str) -> list[tuple[str, int]]:
     words = ["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
     text = lambda i: " ".join(pick.choices(words, k=60))
     return [{"last word": (text(i) + (" good" if i % 2 else " bad"), i % 2), "one word": (["bad", "good"][i % 2], i % 2),
-             "by chance": (text(i), pick.randint(0, 1)), "one label": (text(i), 1)}[kind] for i in range(300)]
+             "by chance": (text(i), pick.randint(0, 1)), "one label": (text(i), 1)}[kind] for i in range(1500)]
 
 
 @pytest.mark.parametrize("kind", ["last word", "one word", "by chance", "one label"])
@@ -206,7 +207,7 @@ def test_quality_stays_finite(spark, kind):
     rows = [(i, text, label) for i, (text, label) in enumerate(labelled(kind))]
     docs, labels = (spark.createDataFrame(rows, "doc_id long, text string, quality int").select("doc_id", c) for c in ("text", "quality"))
     scored = quality_scores(docs, labels).withColumn("new", held_out(F.col("doc_id"))).collect()
-    assert len(scored) == 300 and all(0 <= r.score <= 1 for r in scored)
+    assert len(scored) == 1500 and all(0 <= r.score <= 1 for r in scored)
     kept = {r.doc_id for r in keep_good(docs, labels).collect()}
     assert kept == {r.doc_id for r in scored if r.score >= 0.7}
     if kind in ("last word", "one word"):
@@ -230,6 +231,23 @@ def test_page_text_around_long_boxes():
     assert main_text(page) == f"Head\nA short lead\n{prose(2, 60)}\nThe end"
 
 
+@pytest.mark.parametrize("part", ["<div><p>word</p>", "<a '", "<!", "<b>x<li>", "<i></b>", "<p>a <i>b", '<a title="'])
+def test_broken_pages_take_linear_time(part):
+    """A page that is ten times as long takes no more than about ten times as long to read."""
+    def seconds(n):
+        start = time.process_time()
+        main_text("<body><p>Some words</p>" + part * n)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.02)
+
+
+def test_page_text_after_open_quote():
+    """A quote that is never closed hides no text behind its tag."""
+    assert main_text("<article><p>One two three</p><p title='x>Four five six</p><p>Seven eight</p></article>").endswith("Four five six\nSeven eight")
+
+
 def test_fingerprints(spark):
     lines = [prose(i, 12) for i in range(400)]
     pairs = [(lines[:a], lines[b:c]) for a, b, c in [(9, 0, 9), (9, 3, 12), (0, 0, 0), (0, 0, 5), (200, 150, 400), (20, 50, 90), (40, 1, 40)]]
