@@ -106,7 +106,7 @@ def filter_alerts(alerts: DataFrame, now: dt.datetime, search: str = "",
 
 
 def filter_address_alerts(alerts: DataFrame, now: dt.datetime, search: str = "",
-                          flagged_only: bool = False,
+                          only_flagged: bool = False,
                           date_range: tuple[dt.datetime, dt.datetime] | None = None,
                           min_dist_z: float | None = None) -> DataFrame:
     """Dashboard filters on address alerts: address text, the anomaly toggle, a deviation to
@@ -115,7 +115,7 @@ def filter_address_alerts(alerts: DataFrame, now: dt.datetime, search: str = "",
     start, end = date_range or (now - dt.timedelta(days=30), now)
     cond = _contains_ci("address", search) & F.col("updated_at").between(
         F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
-    if flagged_only:
+    if only_flagged:
         cond = cond & F.coalesce(F.col("is_anomaly"), F.lit(False))
     if min_dist_z is not None:
         cond = cond & (F.col("dist_z") > min_dist_z)

@@ -317,7 +317,7 @@ def test_filter_address_alerts(spark):
             (C, None, NOW - dt.timedelta(days=40))]
     df = spark.createDataFrame(rows, "address string, is_anomaly boolean, updated_at timestamp")
     assert {r.address for r in alerts.filter_address_alerts(df, NOW).collect()} == {A, B}
-    assert [r.address for r in alerts.filter_address_alerts(df, NOW, flagged_only=True).collect()] == [A]
+    assert [r.address for r in alerts.filter_address_alerts(df, NOW, only_flagged=True).collect()] == [A]
     assert [r.address for r in alerts.filter_address_alerts(df, NOW, search=" BBB ").collect()] == [B]
 
 

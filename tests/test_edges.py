@@ -95,7 +95,7 @@ def test_address_alert_filters(spark):
     kept = lambda **options: [r.address for r in alerts.filter_address_alerts(frame, NOW, **options).collect()]
     assert kept() == ["0xAb%", "0xab1", "0xcd3"]
     assert kept(search=" XAB ") == ["0xAb%", "0xab1"] and kept(search="%") == ["0xAb%"]
-    assert kept(flagged_only=True) == kept(min_dist_z=1.0) == ["0xAb%"] and kept(min_dist_z=4.0) == []
+    assert kept(only_flagged=True) == kept(min_dist_z=1.0) == ["0xAb%"] and kept(min_dist_z=4.0) == []
 
 
 def test_empty_vector_base(spark):
