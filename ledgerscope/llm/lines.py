@@ -2,10 +2,11 @@
 
 Lines descend a tree of fixed depth: first by their number of tokens, then by their leading tokens,
 with tokens that hold digits taken as variable fields. Lines of a leaf that agree in at least `SIMILAR`
-of their tokens can share a template, and the tokens in which they differ are variable too. The tokens
-are cut into one block more than may differ, so two such lines have an equal block and meet there.
-Among the patterns that share a block the most frequent one leads. All that agree with it belong to
-its template, and the others choose leaders again until every pattern has led or followed there.
+of their tokens can share a template, and the tokens in which they differ are variable too. Where one
+token may differ, lines meet by a key that leaves it out, and nothing is compared. Longer lines are cut
+into more blocks than may differ, so two such lines have equal blocks and meet there. Among the patterns
+that share them the most frequent one leads. All that agree with it belong to its template, and the
+others choose leaders again until every pattern has led or followed there.
 
 A template is boilerplate if it stands in MIN_TEXTS different texts at least whose other lines mostly
 occur nowhere else. Copied documents share most of their lines, so they don't count, and the copies
@@ -28,6 +29,8 @@ from ledgerscope.llm.storage import settled
 LEADING_TOKENS = 3
 #: The first leader of a block is alone; each further round has this many times as many.
 MORE_LEADERS = 8
+#: Up to this many differing tokens, lines meet by pairs of blocks.
+PAIRED = 4
 SIMILAR = 0.8
 MIN_TEXTS = 5
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
@@ -57,15 +60,46 @@ def crowded_patterns(lines: DataFrame) -> DataFrame:
             .select("leaf", "pattern", "n", F.transform(tokens(F.col("line")), lambda t: F.xxhash64(t)).alias("signs")))
 
 
+def may_differ() -> Column:
+    """In how many tokens two lines of this length can differ and still share a template."""
+    return (F.size("signs") - F.ceil(SIMILAR * F.size("signs"))).cast("int")
+
+
+def met(keys: DataFrame, key: str) -> DataFrame:
+    """The rows of `keys` whose key another pattern has too."""
+    return keys.join(keys.groupBy(key).agg(F.count("*").alias("patterns")).where("patterns > 1"), key, "left_semi")
+
+
+def masked_once(crowded: DataFrame) -> DataFrame:
+    """pattern, template for lines in which one token may differ.
+
+    Each pattern is keyed by itself with one token left out, so equal keys are a match and nothing is
+    compared. The most frequent pattern of a key leads it.
+    """
+    places = F.sequence(F.lit(LEADING_TOKENS + 1), F.size("signs"))
+    keys = F.transform(places, lambda i: F.xxhash64("leaf", i, F.slice("signs", F.lit(1), i - 1), F.slice("signs", i + 1, F.size("signs"))))
+    each = settled(crowded.where(may_differ() == 1).select(F.explode(keys).alias("key"), "pattern", "n"), "masked")
+    leads = (each.groupBy("key").agg(F.count("*").alias("patterns"), F.max(F.struct("n", "pattern")).alias("lead"))
+             .where("patterns > 1").select("key", F.col("lead.pattern").alias("template")))
+    return each.join(leads, "key").select("pattern", "template").distinct()
+
+
 def shared_blocks(crowded: DataFrame) -> DataFrame:
-    """block, pattern, n: every pattern once for each of its blocks of tokens that others have too."""
-    size = F.size("signs")
-    differ = (size - F.ceil(SIMILAR * size)).cast("int")
-    border = lambda i: (LEADING_TOKENS + F.floor(i * (size - LEADING_TOKENS) / (differ + 1))).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), differ), lambda i: F.xxhash64(
+    """block, pattern, n: every longer pattern once for each key that others have too.
+
+    With two blocks more than may differ, two blocks are equal in all lines of a template, and each pair of
+    blocks is a key. The pairs grow with the square of the length, so beyond PAIRED differing tokens a single
+    block is the key. It holds four tokens at least there.
+    """
+    size, differ = F.size("signs"), may_differ()
+    n_blocks = differ + F.when(differ <= PAIRED, 2).otherwise(1)
+    border = lambda i: (LEADING_TOKENS + F.floor(i * (size - LEADING_TOKENS) / F.col("n_blocks"))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda i: F.xxhash64(
         "leaf", i, F.slice("signs", border(i) + 1, border(i + 1) - border(i))))
-    each = settled(crowded.where(differ > 0).select(F.explode(blocks).alias("block"), "pattern", "n"), "blocks")
-    return each.join(each.groupBy("block").agg(F.count("*").alias("patterns")).where("patterns > 1"), "block", "left_semi")
+    pairs = F.flatten(F.transform("blocks", lambda x, i: F.transform(F.slice("blocks", i + 2, F.size("blocks")), lambda y: F.xxhash64(x, y))))
+    keys = F.when(differ <= PAIRED, pairs).otherwise(F.col("blocks"))
+    found = crowded.where(differ > 1).withColumn("n_blocks", n_blocks.cast("int")).withColumn("blocks", blocks)
+    return met(settled(found.select(F.explode(keys).alias("block"), "pattern", "n"), "blocks"), "block")
 
 
 def templates(lines: DataFrame) -> DataFrame:
@@ -75,7 +109,7 @@ def templates(lines: DataFrame) -> DataFrame:
     signs, leading = crowded.select("pattern", "signs"), crowded.select(F.col("pattern").alias("template"), F.col("signs").alias("leading"))
     same = F.size(F.filter(F.zip_with("signs", "leading", lambda a, b: a == b), lambda x: x))
     rank = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("n"), "pattern"))
-    found, left, leaders = blocks.select("pattern", F.col("pattern").alias("template")).limit(0), blocks, 1
+    found, left, leaders = masked_once(crowded), blocks, 1
     while not left.isEmpty():
         leads = left.withColumn("rank", rank).where(F.col("rank") <= leaders).select("block", F.col("pattern").alias("template"))
         agreed = settled(blocks.join(leads, "block").join(signs, "pattern").join(leading, "template")

@@ -20,7 +20,7 @@ from ledgerscope.llm.conversations import render_conversations
 from ledgerscope.llm.decontaminate import contamination, remove_contaminated
 from ledgerscope.llm.encoding import default_vocabulary
 from ledgerscope.llm.html import extract_pages, main_text
-from ledgerscope.llm.lines import recurring_line_report, without_recurring_lines
+from ledgerscope.llm.lines import recurring_line_report, templates, text_lines, without_recurring_lines
 from ledgerscope.llm.packing import pack_documents
 from ledgerscope.llm.quality import held_out, keep_good, quality_scores
 from ledgerscope.llm.simhash import near_duplicates, one_of_each
@@ -183,6 +183,21 @@ def test_template_among_more_frequent_lines(spark):
     assert {r.doc_id for r in recurring_line_report(rows).where("n_dropped = 1").collect()} == set(range(12))
 
 
+def test_templates_of_short_lines(spark):
+    """Any two lines of a leaf that differ in one token share a template, and all members agree with its leader."""
+    rng = random.Random(5)
+    lines = sorted({" ".join(["We", "all", "know", *(rng.choice("abcd") for _ in range(n))]) for n in (2, 3, 4, 6) for _ in range(25)})
+    rows = text_lines(spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string"))
+    line_of = {r.pattern: r.line.split() for r in rows.collect()}
+    held = {}
+    for r in templates(rows).collect():
+        held.setdefault(r.pattern, set()).add(r.template)
+    agree = lambda x, y: len(x) == len(y) and sum(a != b for a, b in zip(x, y)) <= 1
+    assert all(agree(line_of[p], line_of[t]) for p, found in held.items() for t in found)
+    pairs = [(p, q) for p in line_of for q in line_of if p < q and agree(line_of[p], line_of[q])]
+    assert len(pairs) > 50 and all(held[p] & held[q] for p, q in pairs)
+
+
 def test_quality(spark, docs, nothing):
     rows = [(i, prose(i, 60) if i % 3 else " ".join(w.upper() + "!!" for w in prose(i, 60).split())) for i in range(240)]
     frame = spark.createDataFrame([*rows, (999, None)], "doc_id long, text string")
