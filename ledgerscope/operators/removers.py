@@ -16,16 +16,16 @@ REMOVAL_DAYS = 7
 
 
 def removals(lp_events: DataFrame, transactions: DataFrame, as_of: dt.date | str, days: int = REMOVAL_DAYS) -> DataFrame:
-    """Each burn event of the window with the sender of its transaction: address, pool_address, liq.
+    """Each burn event of the window with the sender of its transaction: address, pool_address, liq, block_timestamp.
 
     Transactions are taken from any date and joined by their hash in either case; their copies count once.
     """
     burns = (trailing(lp_events, as_of, days).where(F.col("event_name") == "Burn")
              .select(F.lower("tx_hash").alias("hash"), norm_address("pool_address").alias("pool_address"),
-                     F.coalesce("liq", F.lit(0.0)).alias("liq")))
+                     F.coalesce("liq", F.lit(0.0)).alias("liq"), "block_timestamp"))
     senders = (transactions.select(F.lower("hash").alias("hash"), norm_address("from_address").alias("address"))
                .join(burns.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.min("address").alias("address")))
-    return burns.join(senders, "hash", "left").select("address", "pool_address", "liq")
+    return burns.join(senders, "hash", "left").select("address", "pool_address", "liq", "block_timestamp")
 
 
 def co_removers(found: DataFrame) -> DataFrame:

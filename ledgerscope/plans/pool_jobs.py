@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import pools, prices, removers
+from ledgerscope.operators import funding, pools, prices, removers
 from ledgerscope.plans.context import job_context
 from ledgerscope.sources.sinks import overwrite_snapshot
 
@@ -61,3 +61,15 @@ def run_pool_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded amounts and average price per known pool and day of the week."""
     ctx = job_context(spark, data_dir)
     return prices.pool_daily_prices(ctx.inputs.logs, ctx.inputs.protocols, ctx.as_of)
+
+
+def run_coordinated_drains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's liquidity removals per group of wallets that funded one another."""
+    ctx = job_context(spark, data_dir)
+    return funding.coordinated_drains(ctx.inputs.lp_events, ctx.inputs.transactions, ctx.as_of)
+
+
+def run_drain_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address that the week's liquidity removers could have paid since, directly or through others."""
+    ctx = job_context(spark, data_dir)
+    return funding.drain_money_trail(ctx.inputs.lp_events, ctx.inputs.transactions, ctx.as_of)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import holders, pools, rings, risk, tokens
+from ledgerscope.operators import backtest, holders, pools, rings, risk, tokens
 from ledgerscope.plans.context import JobContext, job_context
 from ledgerscope.plans.settings import RunSettings
 from ledgerscope.sources.sinks import overwrite_snapshot
@@ -131,3 +132,14 @@ def run_token_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     before = features(replace(ctx, settings=RunSettings.of(cutoff)))
     training = risk.training_rows(before, ctx.inputs.lp_events, cutoff, ctx.as_of).checkpoint(eager=True)
     return risk.token_risk_scores(features(ctx), training, ctx.path("models", "token_risk"))
+
+
+def run_alert_rule_backtest(spark: SparkSession, data_dir: str, cutoffs: list[dt.date] | None = None) -> DataFrame:
+    """How well each risk rule foresaw the drains of the week after each cutoff, by default of the last four weeks."""
+    ctx = job_context(spark, data_dir)
+    found = []
+    for cutoff in cutoffs or [ctx.as_of - dt.timedelta(days=risk.HORIZON_DAYS * weeks) for weeks in (1, 2, 3, 4)]:
+        then = features(replace(ctx, settings=RunSettings.of(cutoff)))
+        until = cutoff + dt.timedelta(days=risk.HORIZON_DAYS)
+        found.append(backtest.rule_scores(risk.training_rows(then, ctx.inputs.lp_events, cutoff, until), cutoff))
+    return reduce(DataFrame.unionByName, found)

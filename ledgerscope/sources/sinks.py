@@ -54,15 +54,15 @@ def overwrite_snapshot(df: DataFrame, path: str, date_of: str | None = None,
 
     With ``date_of`` the table is partitioned by the UTC date of that timestamp column
     (stored as ``<date_of>_date``) and sorted by ``cluster_by`` inside each file, so that
-    readers prune by date and skip row groups by key. No extra shuffle is added: each
-    task writes its own sorted files.
+    readers prune by date and skip row groups by key. Rows are brought together by date, and
+    adaptive execution splits large dates, so the number of files follows the size of the data.
     """
     spark = df.sparkSession
     out = df
     part_col = None
     if date_of:
         part_col = f"{date_of}_date"
-        out = out.withColumn(part_col, F.to_date(F.col(date_of)))
+        out = out.withColumn(part_col, F.to_date(F.col(date_of))).hint("rebalance", F.col(part_col))
         sort_cols = [part_col] + ([cluster_by] if cluster_by else [])
         out = out.sortWithinPartitions(*sort_cols)
         out.write.mode("overwrite").partitionBy(part_col).parquet(path)
@@ -70,7 +70,7 @@ def overwrite_snapshot(df: DataFrame, path: str, date_of: str | None = None,
         if cluster_by:
             out = out.sortWithinPartitions(cluster_by)
         out.write.mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(out.schema).parquet(path)
     return back.select(*[c for c in df.columns])
 
 
