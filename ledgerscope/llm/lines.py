@@ -30,7 +30,7 @@ LEADING_TOKENS = 3
 #: The first leader of a block is alone; each further round has this many times as many.
 MORE_LEADERS = 8
 #: Up to this many differing tokens, lines meet by pairs of blocks.
-PAIRED = 4
+PAIRED = 2
 SIMILAR = 0.8
 MIN_TEXTS = 5
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
@@ -89,7 +89,7 @@ def shared_blocks(crowded: DataFrame) -> DataFrame:
 
     With two blocks more than may differ, two blocks are equal in all lines of a template, and each pair of
     blocks is a key. The pairs grow with the square of the length, so beyond PAIRED differing tokens a single
-    block is the key. It holds four tokens at least there.
+    block is the key. It holds three tokens at least there.
     """
     size, differ = F.size("signs"), may_differ()
     n_blocks = differ + F.when(differ <= PAIRED, 2).otherwise(1)
