@@ -76,6 +76,26 @@ def test_search_by_cells_is_exact(spark, monkeypatch):
     assert boundedsearch.nearest_others(few).count() == 2 and boundedsearch.nearest_others(vectorsearch.vector_index(rows.limit(0))).count() == 0
 
 
+def test_search_by_cells_copies_vectors_once_a_group(spark, monkeypatch):
+    """Vectors without any order are within reach of all cells, yet are sent to each group of cells only."""
+    vectors = np.random.default_rng(2).normal(size=(100, 8))
+    rows = spark.createDataFrame([(f"c{i:03}", v.tolist()) for i, v in enumerate(vectors)], "address string, embed array<double>")
+    index = vectorsearch.vector_index(rows, n_cells=20)
+    visited = []
+    monkeypatch.setattr(boundedsearch, "tiled_search", lambda q, *rest: visited.append(q.count()) or vectorsearch.tiled_search(q, *rest))
+    key = lambda r: (r.address, r.rank, r.neighbor_address)
+    got = sorted(map(key, boundedsearch.nearest_others(index, tile_rows=50).collect()))
+    assert got == sorted(map(key, vectorsearch.vector_search(rows, exclude_self=True).collect())) and len(got) == 500
+    assert visited[0] == 100 and 0 < visited[1] <= 300
+
+
+def test_groups_of_cells():
+    centroids = np.array([[1.0, 0.0], [0.0, 1.0], [0.8, 0.6], [-1.0, 0.0]])
+    # In the order 0, 2, 1, 3; the cell without vectors takes no room, the large one has its own group.
+    assert boundedsearch.cell_groups(centroids, {0: 4, 2: 6, 3: 30}, 10).tolist() == [0, 0, 0, 1]
+    assert boundedsearch.cell_groups(centroids, {0: 4, 1: 5, 2: 6, 3: 5}, 10).tolist() == [0, 1, 0, 1]
+
+
 def test_versions(spark):
     """Readers see whole versions only, and the newest of a name."""
     place = new_place(spark)
