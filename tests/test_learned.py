@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,28 @@ def test_search_with_many_equal_vectors_equals_brute_force(spark, exclude_self):
     assert {(r.address, r.neighbor_address, r["rank"]) for r in found} == expected and len(found) == 200
 
 
+def test_workers_return_each_probing_vector_once(spark):
+    """What a worker holds does not grow with the number of probed cells."""
+    vectors = np.random.default_rng(4).normal(size=(600, 4))
+    returned = []
+
+    class Rows:
+        sparkSession = spark
+
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, probe, schema):
+            returned.extend(len(part) for part in probe([pd.DataFrame({"address": range(600), "embed": list(vectors)})]))
+            return self
+
+    vectorsearch.assign_cells(Rows(), vectors[:20], 20)
+    assert sum(returned) == 600 and max(returned) <= vectorsearch.CHUNK_ROWS
+    rows = spark.createDataFrame([("a", [1.0, 0.1])], "address string, embed array<double>")
+    probed = vectorsearch.assign_cells(rows, np.array([[0.0, 1.0], [1.0, 0.0], [-1.0, 0.0]]), 2)
+    assert sorted(tuple(r) for r in probed.collect()) == [("a", [1.0, 0.1], 0), ("a", [1.0, 0.1], 1)]
+
+
 def test_recall_equals_measured_recall(spark, sf001):
     base = vectorsearch.base_vectors(job_context(spark, sf001).inputs.embeddings)
     idx = vectorsearch.vector_index(base, n_cells=5)
