@@ -1,6 +1,7 @@
 """Properties of the learned and approximate operators, and of restarts."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -149,6 +150,18 @@ def test_workers_return_each_probing_vector_once(spark):
     assert sorted(tuple(r) for r in probed.collect()) == [("a", [1.0, 0.1], 0), ("a", [1.0, 0.1], 1)]
 
 
+def test_tiles_are_compared_in_little_memory():
+    vectors = list(np.random.default_rng(5).normal(size=(4000, 4)))
+    names = [f"c{i:04}" for i in range(4000)]
+    queries, base = pd.DataFrame({"address": names, "embed": vectors}), pd.DataFrame({"neighbor_address": names, "nembed": vectors})
+    tracemalloc.start()
+    found = vectorsearch._tile_topk(1)(queries, base)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found["address"] == found["neighbor_address"]).all() and len(found) == 4000
+    assert peak < 40e6  # all distances at once would take 128 MB
+
+
 def test_recall_equals_measured_recall(spark, sf001):
     base = vectorsearch.base_vectors(job_context(spark, sf001).inputs.embeddings)
     idx = vectorsearch.vector_index(base, n_cells=5)
