@@ -145,6 +145,10 @@ def test_workers_return_each_probing_vector_once(spark):
 
     vectorsearch.assign_cells(Rows(), vectors[:20], 20)
     assert sum(returned) == 600 and max(returned) <= vectorsearch.CHUNK_ROWS
+    returned.clear()
+    # Building the index takes one cell per vector, also in small parts.
+    vectorsearch.assign_cells(Rows(), vectors[:20])
+    assert sum(returned) == 600 and max(returned) <= vectorsearch.CHUNK_ROWS
     rows = spark.createDataFrame([("a", [1.0, 0.1])], "address string, embed array<double>")
     probed = vectorsearch.assign_cells(rows, np.array([[0.0, 1.0], [1.0, 0.0], [-1.0, 0.0]]), 2)
     assert sorted(tuple(r) for r in probed.collect()) == [("a", [1.0, 0.1], 0), ("a", [1.0, 0.1], 1)]
