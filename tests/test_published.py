@@ -138,3 +138,11 @@ def test_published_deliverables(spark, sf0001):
     n = spark.read.parquet(f"{refreshed}/contract_fingerprint").where("fp_text != ''").count()
     assert counts[0]["similar_contracts"] == n * min(5, n - 1)
     assert session.table("similar_contracts").columns == ["address", "neighbor_address", "distance"]
+
+
+def test_publishing_builds_the_vector_index_once(spark, sf0001, tmp_path, monkeypatch):
+    built = []
+    build = vectorsearch.vector_index
+    monkeypatch.setattr(vectorsearch, "vector_index", lambda *args, **options: built.append(1) or build(*args, **options))
+    deliverables.run_publish_deliverables(spark, sf0001, str(tmp_path / "published"))
+    assert len(built) == 1
