@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tracemalloc
+import weakref
 
 import numpy as np
 import pandas as pd
@@ -166,6 +167,34 @@ def test_tiles_are_compared_in_little_memory():
     assert peak < 40e6  # all distances at once would take 128 MB
 
 
+def test_queries_pass_the_tile_without_being_kept():
+    """A worker keeps the base rows of one key; queries go as soon as they are compared."""
+    vectors = np.random.default_rng(6).normal(size=(40, 64))
+    waiting = []
+
+    def rows(key, asked, picked):
+        return pd.DataFrame({"cell": 0, "sub": key, "qblk": 0, "asked": asked, "address": [f"c{i:02}" for i in picked],
+                             "embed": [vectors[i].copy() for i in picked]})
+
+    def batches():
+        for key, base in enumerate((range(0, 20), range(20, 40))):
+            # The first queries of a key come in the same batch as its last base rows.
+            yield rows(key, False, base[:12])
+            yield pd.concat([rows(key, False, base[12:]), rows(key, True, range(4))], ignore_index=True)
+            for start in range(4, 40, 4):
+                part = rows(key, True, range(start, start + 4))
+                waiting.append(weakref.ref(part["embed"].iloc[0]))
+                yield part
+                del part
+                assert sum(r() is not None for r in waiting) <= 2
+
+    found = pd.concat(vectorsearch._search_tiles(1)(batches()))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    likeness = unit @ unit.T
+    expected = {(f"c{i:02}", f"c{first + int(np.argmax(likeness[i, first:first + 20])):02}") for i in range(40) for first in (0, 20)}
+    assert set(zip(found["address"], found["neighbor_address"])) == expected and len(found) == 80
+
+
 def test_recall_equals_measured_recall(spark, sf001):
     base = vectorsearch.base_vectors(job_context(spark, sf001).inputs.embeddings)
     idx = vectorsearch.vector_index(base, n_cells=5)
