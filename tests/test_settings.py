@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.hexcodec import data_word_address, topic_address
 from ledgerscope.functions.sampling import md5_prefix_number
 from ledgerscope.functions.timewin import window_bounds
+from ledgerscope.plans.context import job_context
 from ledgerscope.plans.settings import AS_OF_CONF, AS_OF_VARIABLE, NOW_CONF, RunSettings, run_settings
+from ledgerscope.session import BATCH_CONF
 
 
 def test_settings_from_session(spark, monkeypatch):
@@ -46,3 +48,11 @@ def test_word_decoding(spark):
         data_word_address("data", 1).alias("w1"), data_word_address("data", 2).alias("w2"),
         data_word_address("data", -1).alias("wneg")).first()
     assert (row.t1, row.t2, row.w1, row.w2, row.wneg) == (addr, None, addr, None, None)
+
+
+def test_workers_get_few_rows_at_a_time(spark, sf0001):
+    session = spark.newSession()
+    for before, after in (("10000", "2000"), ("0", "2000"), ("500", "500")):
+        session.conf.set(BATCH_CONF, before)
+        job_context(session, sf0001)
+        assert session.conf.get(BATCH_CONF) == after
