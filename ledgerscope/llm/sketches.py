@@ -19,8 +19,6 @@ alike (1.0). A paragraph that repeats in a text counts once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,25 +57,28 @@ def cut_after(parts: Column, reach: int, every: int) -> Column:
         F.lit(rf"[^\n]{{1,{PARAGRAPH}}}"), F.lit(0)))
 
 
-def xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
-
-
-def own(found: Column, table: Column, cells: Column, at: Column) -> Column:
-    """The digests that belong to one cell; each table uses other bits of them."""
-    return F.filter(found, lambda d: F.pmod(F.call_function("shiftrightunsigned", d, table), cells) == at)
+def entry(digest: Column, check: Column, n: Column, cells: Column) -> Column:
+    """What `n` copies of a digest add to a sketch, and the place of its cell in each table. Each table uses other bits of it."""
+    at = [(F.pmod(F.shiftrightunsigned(digest, 18 * table), cells) + table * cells).cast("int") for table in range(TABLES)]
+    return F.struct(F.array(*at).alias("at"), n.alias("n"), digest.alias("digests"), check.alias("checks"))
 
 
-def per_table(body: Callable[[Column, Column], Column]) -> Column:
-    """One array of all tables' cells from each table's; `body` gets its number and the bits it skips."""
-    return F.flatten(F.transform(F.array(*map(F.lit, range(TABLES))), lambda t: body(t, t * 18)))
+def add(cell: Column, found: Column) -> Column:
+    """A cell with all entries of an array added."""
+    return F.aggregate(found, cell, lambda c, x: F.struct((c["n"] + x["n"]).alias("n"), c["digests"].bitwiseXOR(x["digests"]).alias("digests"),
+                                                          c["checks"].bitwiseXOR(x["checks"]).alias("checks")))
 
 
 def sketch(found: Column, cells: Column) -> Column:
     """The cells of all tables in one array, for an array of digests."""
-    return per_table(lambda _, bits: F.transform(F.sequence(F.lit(0), cells - 1), lambda at: let(
-        own(found, bits, cells, at), lambda x: F.struct(F.size(x).alias("n"), xor(x).alias("digests"),
-                                                        xor(F.transform(x, lambda d: F.xxhash64(d))).alias("checks")))))
+    none = F.lit(0).cast("long")
+    empty = F.struct(F.lit(0).alias("n"), none.alias("digests"), none.alias("checks"))
+
+    def table(entries: Column, t: int) -> Column:
+        return F.transform(F.sequence(t * cells, (t + 1) * cells - 1), lambda place: add(empty, F.filter(entries, lambda x: x["at"][t] == place)))
+
+    return let(F.transform(found, lambda d: entry(d, F.xxhash64(d), F.lit(1), cells)),
+               lambda entries: F.concat(*[table(entries, t) for t in range(TABLES)]))
 
 
 def subtract(a: Column, b: Column) -> Column:
@@ -87,33 +88,28 @@ def subtract(a: Column, b: Column) -> Column:
 
 def difference(a: Column, b: Column, cells: Column) -> Column:
     """How many digests two sketches differ in, or null if they can't be recovered."""
-    kind = f"struct<left:array<{CELL}>,found:int>"
-    used = lambda left: F.exists(left, lambda c: (c["n"] != 0) | (c["digests"] != 0) | (c["checks"] != 0))
+    kind = f"struct<left:array<struct<place:int,cell:{CELL}>>,found:int>"
+    placed = lambda place, cell: F.struct(place.alias("place"), cell.alias("cell"))
+    used = lambda x: (x["cell"]["n"] != 0) | (x["cell"]["digests"] != 0) | (x["cell"]["checks"] != 0)
+    alone = lambda x: (F.abs(x["cell"]["n"]) == 1) & (F.xxhash64(x["cell"]["digests"]) == x["cell"]["checks"])
 
     def pure(left: Column) -> Column:
-        """The digests that are alone in a cell, of either version."""
-        return F.array_distinct(F.transform(F.filter(left, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digests"]) == c["checks"])),
-                                            lambda c: F.struct(c["digests"].alias("digest"), c["n"].alias("n"))))
+        """The digests that are alone in a cell, of either version, as entries that take them out."""
+        return F.array_distinct(F.transform(F.filter(left, alone), lambda x: entry(
+            x["cell"]["digests"], x["cell"]["checks"], -x["cell"]["n"], cells)))
 
     def without(left: Column, peeled: Column) -> Column:
-        """The cells without the peeled digests."""
-        def cell(c: Column, i: Column) -> Column:
-            bits, at = (F.floor(i / cells) * 18).cast("int"), F.pmod(i, cells)
-            inside = F.filter(peeled, lambda p: F.pmod(F.call_function("shiftrightunsigned", p["digest"], bits), cells) == at)
-            return F.aggregate(inside, c, lambda left, p: F.struct(
-                (left["n"] - p["n"]).alias("n"), left["digests"].bitwiseXOR(p["digest"]).alias("digests"),
-                left["checks"].bitwiseXOR(F.xxhash64(p["digest"])).alias("checks")))
-        return F.transform(left, cell)
+        """The cells that still hold digests without the peeled ones. Those with one digest are empty then."""
+        return F.filter(F.transform(F.filter(left, lambda x: ~alone(x)), lambda x: placed(
+            x["place"], add(x["cell"], F.filter(peeled, lambda p: F.array_contains(p["at"], x["place"]))))), used)
 
     def peel(state: Column, _: Column) -> Column:
         """One round. Without cells left, or without one to peel, the rounds that follow have no work."""
         return F.when(state["found"].isNull() | (F.size(state["left"]) == 0), state).otherwise(
-            let(pure(state["left"]), lambda p: F.when(F.size(p) == 0, F.struct(F.array().alias("left"), F.lit(None).alias("found")).cast(kind)).otherwise(
-                let(without(state["left"], p), lambda left: F.struct(
-                    F.when(used(left), left).otherwise(F.array().cast(f"array<{CELL}>")).alias("left"), (state["found"] + F.size(p)).alias("found"))).cast(kind))))
+            let(pure(state["left"]), lambda p: F.when(F.size(p) == 0, F.struct(state["left"].alias("left"), F.lit(None).alias("found")).cast(kind))
+                .otherwise(F.struct(without(state["left"], p).alias("left"), (state["found"] + F.size(p)).alias("found")).cast(kind))))
 
-    start = let(subtract(a, b), lambda left: F.struct(
-        F.when(used(left), left).otherwise(F.array().cast(f"array<{CELL}>")).alias("left"), F.lit(0).alias("found")).cast(kind))
+    start = F.struct(F.filter(F.transform(subtract(a, b), lambda c, i: placed(i, c)), used).alias("left"), F.lit(0).alias("found")).cast(kind)
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(F.size(s["left"]) == 0, s["found"]))
 
 

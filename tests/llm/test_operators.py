@@ -8,6 +8,9 @@ import re
 import time
 import zlib
 from collections import Counter
+from functools import reduce
+from hashlib import md5
+from operator import xor
 
 import numpy as np
 import pytest
@@ -275,6 +278,22 @@ def test_fingerprints(spark):
         assert (row.fa == row.fb) == (a == b)
 
 
+def test_fingerprint_cells(spark):
+    """The sketch against plain Python; the scans for a cell's digests compare places found beforehand."""
+    def cells(found):
+        for table in range(3):
+            for at in range(8):
+                inside = [d for d in found if (d % 2**64 >> 18 * table) % 8 == at]
+                check = reduce(xor, [xxhash.xxh64(d.to_bytes(8, "little", signed=True), seed=42).intdigest() for d in inside], 0)
+                yield f'{{"n":{len(inside)},"digests":{reduce(xor, inside, 0)},"checks":{check - 2**64 * (check >= 2**63)}}}'
+
+    arrays = [[], [0], [-1, 5], [random.Random(3).randrange(-2**63, 2**63) for _ in range(40)]]
+    rows = spark.createDataFrame(list(enumerate(arrays)), "i int, found array<long>")
+    got = rows.select(as_text(fingerprint(F.col("found"))).alias("name")).orderBy("i").collect()
+    assert [r.name for r in got] == [md5(f"[{','.join(cells(a))}]".encode()).hexdigest() for a in arrays]
+    assert not [x for x in str(fingerprint(F.col("found"))).split("filter(")[1:] if "pmod" in x or "xxhash64" in x]
+
+
 def test_fingerprints_of_edited_lines(spark):
     """A short text with a new ending, and a long line with an insertion near its start, stay alike."""
     short, line = "One is here. Two is there. ", prose(7, 900)
