@@ -124,6 +124,18 @@ def test_holder_shares_by_hand(spark):
     assert holders.token_holder_shares(transfers(spark, []), DAY).count() == 0
 
 
+def test_holders_of_missing_tokens_and_senders(spark):
+    rows = [(None, ZERO, A, "5", 2), (X, None, A, "7", 2), (X, ZERO, B, "x", 2), (Y, ZERO, A, None, 2)]
+    got = {tuple(r) for r in holders.token_holder_shares(transfers(spark, rows), DAY).collect()}
+    assert got == {(None, 0, None, None, None), (X, 1, A, 1.0, 1.0), (Y, 0, None, None, None)}
+
+
+def test_holder_shares_bring_copies_together_once(spark, sf001):
+    """All scans read the same columns, so the shuffle that drops copies of transfers is shared."""
+    plan = token_jobs.run_token_holder_shares(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"ReadSchema: \S+", plan))) == 1
+
+
 def test_holder_shares_of_whole_tables(spark, sf001, odd):
     for folder in (sf001, odd):
         rows = rows_of(folder, f"""SELECT DISTINCT ON (transaction_hash, log_index) lower(token_address), lower(from_address), lower(to_address), value
