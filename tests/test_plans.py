@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from ledgerscope.operators import addresses, contracts, explanations, vectorsearch
+from ledgerscope.operators import addresses, contracts, explanations, tokens, vectorsearch
 from ledgerscope.plans import token_jobs
 from ledgerscope.plans.context import job_context
 
@@ -24,6 +24,18 @@ def test_token_features_plan(spark, sf001):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_filled_series_reads_transfers_once(spark, sf001):
+    ctx = job_context(spark, sf001)
+    text = tokens.token_daily_series_filled(ctx.inputs.transfers, ctx.as_of)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan") == 1
+
+
+def test_filled_series_without_token_stays_at_zero(spark):
+    rows = spark.sql("SELECT token AS token_address, timestamp'2026-12-30 12:00:00' AS block_timestamp FROM VALUES ('0xA'), ('0xa'), (null) t(token)")
+    got = sorted((str(r.token_address), r.d.day, r.txs) for r in tokens.token_daily_series_filled(rows, "2026-12-31").collect())
+    assert got == [("0xa", 30, 2), ("0xa", 31, 0), ("None", 30, 0), ("None", 31, 0)]
+
+
 def test_address_features_reads_four_columns(spark, sf001):
     ctx = job_context(spark, sf001)
     text = plan_text(addresses.address_features(ctx.inputs.transactions, ctx.inputs.traces, ctx.as_of))
